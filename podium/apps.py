@@ -261,3 +261,86 @@ def entry_medal_table(spark, source_dir):
     return analytics.medal_table(built_star(spark, source_dir))
 
 
+
+
+# ---- incremental jobs --------------------------------------------------------------------------
+def table_stream_path(source_dir: str, table: str) -> str:
+    """A path pattern matching exactly one source table, usable as a file-stream source."""
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def _stream_paths(spark, purpose):
+    warehouse = new_warehouse(spark, purpose)
+    return warehouse, warehouse.root
+
+
+def stream_staging(spark, source_dir):
+    """Stages the source results incrementally; returns the staging table the stream wrote."""
+    from podium.streaming import jobs as streams
+
+    apply_recommended_conf(spark)
+    warehouse, root = _stream_paths(spark, "stream-staging")
+    query = streams.start_stream_staging(
+        spark, table_stream_path(source_dir, "athlete_results"), f"{root}/staging", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.schema(stage_schema()).parquet(f"{root}/staging")
+
+
+def stage_schema():
+    """The staging table's schema."""
+    from podium.operators.staging import STAGING_SCHEMA
+
+    return STAGING_SCHEMA
+
+
+def stream_medal_table(spark, source_dir):
+    """The counted medal table kept up to date by a stream over the source results."""
+    from podium.streaming import jobs as streams
+
+    apply_recommended_conf(spark)
+    warehouse, root = _stream_paths(spark, "stream-medals")
+    query = streams.start_stream_medal_table(
+        spark, table_stream_path(source_dir, "athlete_results"), warehouse, f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_stream_medal_table(warehouse)
+
+
+def stream_load_counts(spark, source_dir):
+    """Rows and loads per UTC day of load time, kept by a stream over the source results."""
+    from podium.streaming import jobs as streams
+
+    apply_recommended_conf(spark)
+    warehouse, root = _stream_paths(spark, "stream-loads")
+    query = streams.start_stream_load_counts(
+        spark, table_stream_path(source_dir, "athlete_results"), warehouse, f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_stream_load_counts(warehouse)
+
+
+def load_once_ingest(spark, source_dir):
+    """Ingests the delivered files through a checkpointed stream; returns the raw rows loaded."""
+    from podium.streaming import jobs as streams
+
+    apply_recommended_conf(spark)
+    _, root = _stream_paths(spark, "load-once")
+    query = streams.start_load_once_ingest(
+        spark, table_stream_path(source_dir, "feed_lines"), f"{root}/raw", f"{root}/loaded_files", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_ingested_raw(spark, f"{root}/raw")
+
+
+def dim_athlete_upsert(spark, source_dir):
+    """The athlete dimension kept current by merging each new batch of raw rows."""
+    from podium.streaming import jobs as streams
+
+    apply_recommended_conf(spark)
+    _, root = _stream_paths(spark, "dim-upsert")
+    query = streams.start_dim_athlete_upsert(
+        spark, table_stream_path(source_dir, "athlete_results"), f"{root}/dim_athlete", f"{root}/merged_loads", f"{root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return streams.read_upserted_dim(spark, f"{root}/dim_athlete")

@@ -264,3 +264,25 @@ CAST_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
     "FROM athlete_results WHERE athlete_id IS NOT NULL"
     for c in PARSED_COLUMNS
 )
+
+
+def _staging_schema():
+    from pyspark.sql import types as T
+
+    fields = []
+    for c in STAGING_COLUMNS:
+        if c in INTEGER_COLUMNS:
+            t = T.LongType()
+        elif c in DOUBLE_COLUMNS:
+            t = T.DoubleType()
+        elif c in DATE_COLUMNS:
+            t = T.DateType()
+        elif c == "loaded_at":
+            t = T.TimestampType()
+        else:
+            t = T.StringType()
+        fields.append(T.StructField(c, t, True))
+    return T.StructType(fields)
+
+
+STAGING_SCHEMA = _staging_schema()

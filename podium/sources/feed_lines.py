@@ -24,9 +24,11 @@ from podium.functions.ordering import asc
 from podium.operators.numbering import number_rows
 from podium.sources.feed import FEED_COLUMNS, MAX_VALUE_LENGTH, missing_to_null
 
-# One field: a quoted run (doubled quotes allowed) or an unquoted run without
-# commas or quotes, each preceded by the line start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field after its separating comma: a quoted run (doubled quotes allowed)
+# or an unquoted run without commas.  The line is prefixed with a comma, so
+# every field, the first and empty ones included, has one and every match is
+# non-empty; the scan is a single left-to-right pass.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 TOO_MANY_FIELDS = "too_many_fields"
 VALUE_TOO_LONG = "value_too_long"
@@ -34,7 +36,7 @@ VALUE_TOO_LONG = "value_too_long"
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
