@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import clean
+from podium.session import spread
 from podium.sources.feed import FEED_COLUMNS
 
 TRIMMED_COLUMNS = (
@@ -88,7 +89,7 @@ def stage(raw: DataFrame, variant: str = MODEL) -> DataFrame:
     The filter is on the untouched ``athlete_id`` column, so Catalyst pushes it
     into the Parquet scan.
     """
-    return clean_rows(raw.where(F.col("athlete_id").isNotNull()), variant)
+    return clean_rows(spread(raw.where(F.col("athlete_id").isNotNull())), variant)
 
 
 def _content_equal(left: DataFrame, right: DataFrame):
@@ -151,7 +152,7 @@ def cast_failure_report(raw: DataFrame) -> DataFrame:
     One aggregate pass over the rows with an athlete id; the 15 pairs of counts
     are then unpivoted into rows.
     """
-    rows = raw.where(F.col("athlete_id").isNotNull())
+    rows = spread(raw.where(F.col("athlete_id").isNotNull()))
     aggs = []
     for c in PARSED_COLUMNS:
         present = F.col(c).isNotNull()

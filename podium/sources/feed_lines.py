@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.ordering import asc
 from podium.operators.numbering import number_rows
+from podium.session import spread
 from podium.sources.feed import FEED_COLUMNS, MAX_VALUE_LENGTH, missing_to_null
 
 # One field after its separating comma: a quoted run (doubled quotes allowed)
@@ -48,7 +49,7 @@ def split_fields(line: Column) -> Column:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their field arrays: ``file_name, line_no, fields``."""
-    return lines.select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+    return spread(lines).select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
