@@ -366,6 +366,14 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
 
     ``sport`` and ``year`` filter when given; the year filter ignores the
     city, so two games in one year both match.  Medals sort as text.
+
+    The order is led by the year, so only the newest years holding at least
+    ``limit`` result rows can reach the output.  Fact rows are first joined
+    to the small dimensions and counted per year (one row per games year);
+    only the rows of the years needed go on to meet the athlete dimension and
+    the final sort.  Every fact row with an athlete key has a profile in the
+    athlete dimension (the fact is built from it), so each counted row yields
+    at least one output row and the bound is safe.
     """
     medals = star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal")
     sports = star.dim_sport.select("sport_sk", "sport", "games_type", "result_unit")
@@ -374,13 +382,28 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
     hosts = star.dim_host.select("host_sk", "year", "host_city")
     if year is not None:
         hosts = hosts.where(F.col("year") == F.lit(int(year)))
-    f = star.fact_event_performance
+    events = star.dim_event.select("event_sk", "event", "team_or_individual")
+    countries = star.dim_country.select("country_sk", "country_name")
+
+    def with_small_dimensions(hosts_kept: DataFrame) -> DataFrame:
+        return (
+            star.fact_event_performance.where(F.col("athlete_sk").isNotNull())
+            .join(F.broadcast(medals), "medal_sk")
+            .join(maybe_broadcast(sports), "sport_sk")
+            .join(maybe_broadcast(hosts_kept), "host_sk")
+            .join(maybe_broadcast(events), "event_sk")
+            .join(maybe_broadcast(countries), "country_sk")
+        )
+
+    per_year = with_small_dimensions(hosts).groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
+    needed, running = [], 0
+    for r in per_year.orderBy(desc("year")).collect():  # at most one row per games year
+        needed.append(r["year"])
+        running += r["_n"]
+        if running >= limit:
+            break
     rows = (
-        f.join(F.broadcast(medals), "medal_sk")
-        .join(maybe_broadcast(sports), "sport_sk")
-        .join(maybe_broadcast(hosts), "host_sk")
-        .join(maybe_broadcast(star.dim_event.select("event_sk", "event", "team_or_individual")), "event_sk")
-        .join(maybe_broadcast(star.dim_country.select("country_sk", "country_name")), "country_sk")
+        with_small_dimensions(hosts.where(F.col("year").isin(needed)))
         .join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk")
         .select(*EVENT_RESULT_COLUMNS)
     )
