@@ -175,6 +175,7 @@ host_summary = _s(insights.host_summary)
 athlete_career_span = _s(insights.athlete_career_span)
 athlete_total_mismatch = _s(insights.athlete_total_mismatch)
 country_name_conflicts = _s(insights.country_name_conflicts)
+medal_reconciliation = _s(insights.medal_reconciliation)
 
 
 # ---- raw-layer reports ----------------------------------------------------------------------

@@ -18,9 +18,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Checked sizes by plan: a stored table read once is immutable, so queries
+# that share it (with the same projection) need not count it again.  Entries
+# are matched with ``sameSemantics``, so a hash collision cannot mix them up.
+_CHECKED: dict[int, list[tuple[DataFrame, int, bool]]] = {}
+
+
 def small_enough(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``dim`` has at most ``row_limit`` rows (stops counting past the limit)."""
-    return dim.limit(row_limit + 1).count() <= row_limit
+    bucket = _CHECKED.setdefault(dim.semanticHash(), [])
+    for known, limit, verdict in bucket:
+        if limit == row_limit and known.sameSemantics(dim):
+            return verdict
+    verdict = dim.limit(row_limit + 1).count() <= row_limit
+    bucket.append((dim, row_limit, verdict))
+    return verdict
 
 
 def maybe_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

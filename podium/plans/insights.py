@@ -114,6 +114,33 @@ def country_name_conflicts(stg: DataFrame) -> DataFrame:
     return pairs.join(conflicted.select("country_code"), "country_code", "left_semi")
 
 
+def medal_reconciliation(stg: DataFrame) -> DataFrame:
+    """Per country code: medals counted from results against the totals the feed copies.
+
+    ``copied_gold`` and ``copied_total`` are the largest copied figures seen
+    for the code, ``copied_versions`` the number of distinct (gold, total)
+    pairs copied for it (more than one means the feed disagrees with itself),
+    and the gaps are copied minus counted.  Every staged code is listed, with
+    zero counts when it has no medal.  One grouped aggregate.
+    """
+    copied_pair = F.when(
+        F.col("country_total_gold").isNotNull() | F.col("country_total_medals").isNotNull(),
+        F.struct("country_total_gold", "country_total_medals"),
+    )
+    per_code = stg.where(F.col("nationality").isNotNull()).groupBy(F.col("nationality").alias("country_code")).agg(
+        F.count_if(F.col("medal") == "Gold").cast("bigint").alias("counted_gold"),
+        F.count_if(is_medal("medal")).cast("bigint").alias("counted_total"),
+        F.max("country_total_gold").alias("copied_gold"),
+        F.max("country_total_medals").alias("copied_total"),
+        F.count_distinct(copied_pair).cast("bigint").alias("copied_versions"),
+    )
+    gold_gap = (F.col("copied_gold") - F.col("counted_gold")).alias("gold_gap")
+    total_gap = (F.col("copied_total") - F.col("counted_total")).alias("total_gap")
+    return per_code.select("*", gold_gap, total_gap).orderBy(
+        F.abs(F.col("total_gap")).desc_nulls_first(), asc("country_code")
+    )
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------------
 def _reference_sql():
     from podium.plans.star import STAR_WITH_SQL
@@ -175,3 +202,17 @@ WHERE nationality IS NOT NULL AND country_name IS NOT NULL
                       WHERE nationality IS NOT NULL AND country_name IS NOT NULL
                       GROUP BY nationality HAVING count(DISTINCT country_name) >= 2)
 GROUP BY nationality, country_name"""
+
+MEDAL_RECONCILIATION_SQL = _W + f"""
+SELECT nationality AS country_code,
+       count(*) FILTER (WHERE medal = 'Gold')::BIGINT AS counted_gold,
+       count(*) FILTER (WHERE {_MEDALS})::BIGINT AS counted_total,
+       max(country_total_gold) AS copied_gold,
+       max(country_total_medals) AS copied_total,
+       count(DISTINCT CASE WHEN country_total_gold IS NOT NULL OR country_total_medals IS NOT NULL
+                           THEN (country_total_gold, country_total_medals) END)::BIGINT AS copied_versions,
+       max(country_total_gold) - count(*) FILTER (WHERE medal = 'Gold') AS gold_gap,
+       max(country_total_medals) - count(*) FILTER (WHERE {_MEDALS}) AS total_gap
+FROM stg_athlete_events WHERE nationality IS NOT NULL
+GROUP BY nationality
+ORDER BY abs(total_gap) DESC NULLS FIRST, country_code"""

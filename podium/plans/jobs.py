@@ -94,7 +94,9 @@ def monitoring_run(
     row = quality.run_log_row(spark, run_id, "monitoring", status_row["status"], 0, started_at)
     logged = row.collect()
     quality.append_run_log(warehouse, spark.createDataFrame(logged, quality.RUN_LOG_SCHEMA))
-    log_row = quality.read_run_log(warehouse).where(F.col("run_id") == F.lit(run_id))
+    log_row = quality.read_run_log(warehouse).where(
+        (F.col("run_id") == F.lit(run_id)) & (F.col("started_at") == F.lit(started_at).cast("timestamp"))
+    )
     return MonitoringResult(counts, report, quality.quality_status(report), log_row)
 
 

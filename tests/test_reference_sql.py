@@ -63,6 +63,7 @@ CASES = {
     "athlete_career_span": (apps.athlete_career_span, insights.ATHLETE_CAREER_SPAN_SQL, False),
     "athlete_total_mismatch": (apps.athlete_total_mismatch, insights.ATHLETE_TOTAL_MISMATCH_SQL, False),
     "country_name_conflicts": (apps.country_name_conflicts, insights.COUNTRY_NAME_CONFLICTS_SQL, False),
+    "medal_reconciliation": (apps.medal_reconciliation, insights.MEDAL_RECONCILIATION_SQL, True),
     "quality_report": (apps.quality_report, quality.QUALITY_REPORT_SQL, False),
     "quality_status": (apps.quality_status, quality.QUALITY_STATUS_SQL, False),
     "run_history": (apps.run_history, quality.RUN_HISTORY_SQL, True),
