@@ -16,7 +16,7 @@ from podium.operators.staging import MODEL
 from podium.plans import quality
 from podium.plans.star import Star, build_star
 from podium.sources.feed import RAW_SCHEMA, conform_feed, longest_value, MAX_VALUE_LENGTH
-from podium.sources.feed_lines import file_summaries, raw_rows_from_lines
+from podium.sources.feed_lines import load_plan
 from podium.sources.warehouse import Warehouse
 
 RAW_LAYER = "raw"
@@ -41,13 +41,11 @@ def ingest_feed_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: dt.date
     """
     loaded_at = loaded_at or quality.utc_now()
     create_raw_table(warehouse)
-    rows = raw_rows_from_lines(lines, loaded_at)
+    rows, times = load_plan(lines, loaded_at)
     warehouse.append(RAW_LAYER, RAW_TABLE, rows)
-    # The load times of this run start at ``loaded_at`` and rise by a microsecond per accepted file.
-    accepted = file_summaries(lines).where("accepted").count()
-    base = F.lit(loaded_at).cast("timestamp")
-    end = F.timestamp_micros(F.unix_micros(base) + F.lit(accepted))
-    return read_raw(warehouse).where((F.col("loaded_at") >= base) & (F.col("loaded_at") < end))
+    return read_raw(warehouse).join(times.select("loaded_at"), "loaded_at", "left_semi").select(
+        *RAW_SCHEMA.fieldNames()
+    )
 
 
 def ingest_csv(warehouse: Warehouse, csv: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

@@ -67,3 +67,14 @@ def spread(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df, purpose: str):
+    """Writes ``df`` once under the shared checkpoint folder and returns the written copy.
+
+    Used for small intermediate tables that several later steps read, so the
+    input behind them is scanned once, and for cutting lineage.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.ordering import asc
 from podium.operators.numbering import number_rows
-from podium.session import spread
+from podium.session import materialize, spread
 from podium.sources.feed import FEED_COLUMNS, MAX_VALUE_LENGTH, missing_to_null
 
 # One field after its separating comma: a quoted run (doubled quotes allowed)
@@ -123,9 +123,19 @@ def load_times(files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
+def load_plan(lines: DataFrame, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows a load of these delivered files appends, and the load time of each accepted file.
+
+    The per-file summary (one small row per file) is written once to the
+    shared checkpoint folder, so the lines are scanned twice in all: once for
+    the summary and once for the rows.
+    """
+    files = materialize(file_summaries(lines), "feed-files")
+    times = load_times(files, loaded_at)
+    rows = feed_rows(lines, files).join(times, "file_name", "inner").select(*FEED_COLUMNS, "loaded_at")
+    return rows, times
+
+
 def raw_rows_from_lines(lines: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The raw-table rows a load of these delivered files appends: 30 texts and ``loaded_at``."""
-    files = file_summaries(lines)
-    rows = feed_rows(lines, files)
-    times = load_times(files, loaded_at)
-    return rows.join(times, "file_name", "inner").select(*FEED_COLUMNS, "loaded_at")
+    return load_plan(lines, loaded_at)[0]
