@@ -92,34 +92,33 @@ def stage(raw: DataFrame, variant: str = MODEL) -> DataFrame:
     return clean_rows(spread(raw.where(F.col("athlete_id").isNotNull())), variant)
 
 
-def _content_equal(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in FEED_COLUMNS:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _rows_per_load(raw: DataFrame) -> DataFrame:
+    """Rows counted per (feed content, load); copies collapse map-side before the shuffle."""
+    return spread(raw).groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def first_loads(raw: DataFrame) -> DataFrame:
-    """Per distinct feed content (nulls equal), the earliest load holding it.
+def _with_first_load(per_load: DataFrame) -> DataFrame:
+    """Adds the earliest load holding each content: a window over at most one row per load."""
+    from pyspark.sql import Window
 
-    A hash aggregate with map-side partial aggregation: a content repeated
-    many times is collapsed before the shuffle.
-    """
-    return raw.groupBy(*FEED_COLUMNS).agg(F.min("loaded_at").alias("_first_loaded_at"))
+    return per_load.withColumn("_first", F.min("loaded_at").over(Window.partitionBy(*FEED_COLUMNS)))
 
 
 def stage_load_once(raw: DataFrame, variant: str = MODEL) -> DataFrame:
     """Staging without the copies that a later load repeats (stg_load_once).
 
     A raw row is kept when no row with an earlier ``loaded_at`` has the same
-    30 feed values; copies inside the earliest load are kept.
+    30 feed values; copies inside the earliest load are kept.  The raw table
+    is never joined: rows are counted per (content, load), each content keeps
+    its earliest load, and the counted copies are cleaned once and then
+    re-expanded in bounded chunks.
     """
-    firsts = first_loads(raw.where(F.col("athlete_id").isNotNull())).alias("f")
-    r = raw.where(F.col("athlete_id").isNotNull()).alias("r")
-    cond = _content_equal(r, firsts) & (F.col("r.loaded_at") == F.col("f._first_loaded_at"))
-    kept = r.join(firsts, cond, "left_semi")
-    return clean_rows(kept, variant)
+    from podium.operators.replicate import replicate
+
+    per_load = _with_first_load(_rows_per_load(raw.where(F.col("athlete_id").isNotNull())))
+    kept = per_load.where(F.col("loaded_at") == F.col("_first")).drop("_first")
+    staged = kept.select(*[staged_column(c, variant).alias(c) for c in FEED_COLUMNS], "loaded_at", "_n")
+    return replicate(staged, "_n")
 
 
 def repeated_load_report(raw: DataFrame) -> DataFrame:
@@ -129,11 +128,7 @@ def repeated_load_report(raw: DataFrame) -> DataFrame:
     partially aggregated before it shuffles; the earliest load per content is a
     window over those few rows per content.
     """
-    from pyspark.sql import Window
-
-    per_load = raw.groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*FEED_COLUMNS)
-    marked = per_load.withColumn("_first", F.min("loaded_at").over(w))
+    marked = _with_first_load(_rows_per_load(raw))
     return (
         marked.groupBy("loaded_at")
         .agg(

@@ -85,3 +85,12 @@ def test_numbering_ignores_partitioning(spark):
     one = [tuple(r) for r in number_rows(base.coalesce(1), [asc("a"), asc("b")], "n").orderBy("n").collect()]
     many = [tuple(r) for r in number_rows(base.repartition(13), [asc("a"), asc("b")], "n").orderBy("n").collect()]
     assert one == many
+
+
+def test_replicate_makes_exact_copies(spark):
+    from podium.operators.replicate import replicate
+
+    # Made-up counts around the chunk size, including one far above it.
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 9), ("e", 100)], "k string, n bigint")
+    got = {r["k"]: r["count"] for r in replicate(df, "n", chunk=8).groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 7, "c": 8, "d": 9, "e": 100}
