@@ -166,7 +166,7 @@ def run_log_row(
     error_message: str | None = None,
 ) -> DataFrame:
     """One audit row; the duration is computed from the two timestamps (M10, X5)."""
-    completed_at = completed_at or utc_now()
+    completed_at = completed_at or max(utc_now(), started_at)
     row = spark.createDataFrame(
         [(run_id, step_name, status, int(rows_processed), started_at, completed_at, error_message)],
         "run_id string, step_name string, status string, rows_processed bigint, "
