@@ -235,3 +235,14 @@ def read_upserted_dim(spark: SparkSession, dim_path: str) -> DataFrame:
         + [T.StructField(BATCH_COLUMN, T.LongType(), True)]
     )
     return spark.read.schema(full).parquet(dim_path).select("athlete_sk", *PROFILE_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+# What the streamed load counts equal once the whole raw table has been read.
+LOAD_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day,
+       count(DISTINCT loaded_at)::BIGINT AS loads,
+       count(*)::BIGINT AS rows
+FROM athlete_results
+GROUP BY 1
+ORDER BY 1"""

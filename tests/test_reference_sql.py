@@ -13,6 +13,7 @@ from conftest import data_dir, rows_of, same_rows
 from podium import apps
 from podium.operators import staging
 from podium.plans import analytics, insights, quality, star
+from podium.streaming import jobs as streams
 
 CASES = {
     "stg_athlete_events": (apps.stg_athlete_events, staging.STAGING_SQL, False),
@@ -68,6 +69,10 @@ CASES = {
     "quality_status": (apps.quality_status, quality.QUALITY_STATUS_SQL, False),
     "run_history": (apps.run_history, quality.RUN_HISTORY_SQL, True),
     "dimension_key_uniqueness": (apps.dimension_key_uniqueness, quality.DIMENSION_KEY_UNIQUENESS_SQL, False),
+    "stream_load_counts": (apps.stream_load_counts, streams.LOAD_COUNTS_SQL, True),
+    "stream_medal_table": (apps.stream_medal_table, insights.COMPUTED_MEDAL_TABLE_SQL, True),
+    "stream_staging": (apps.stream_staging, staging.STAGING_SQL, False),
+    "dim_athlete_upsert": (apps.dim_athlete_upsert, star.STAR_TABLE_SQL["dim_athlete"], False),
 }
 
 SOURCES = ("sf0.001", "odd")
