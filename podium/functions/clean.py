@@ -32,17 +32,17 @@ def _col(c: str | Column) -> Column:
 
 
 def trim_spaces(c: str | Column) -> Column:
-    """Trims leading and trailing U+0020 spaces (P1)."""
+    """Trims leading and trailing U+0020 spaces."""
     return F.trim(_col(c))
 
 
 def country_code(c: str | Column) -> Column:
-    """Trims and upper-cases a country code (P2)."""
+    """Trims and upper-cases a country code."""
     return F.upper(F.trim(_col(c)))
 
 
 def parse_long(c: str | Column) -> Column:
-    """Parses trimmed decimal text to a 64-bit integer, rounding half away from zero (P3).
+    """Parses trimmed decimal text to a 64-bit integer, rounding half away from zero.
 
     ``'23.0'`` gives 23, ``'22.5'`` 23, ``'-22.5'`` -23 and ``'1e2'`` 100.  Text
     that is not a decimal number, or a value beyond 64 bits, gives NULL.  The
@@ -54,7 +54,7 @@ def parse_long(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Parses trimmed decimal or exponent text, ``nan`` and ``inf`` to a double (P4).
+    """Parses trimmed decimal or exponent text, ``nan`` and ``inf`` to a double.
 
     A trailing ``d`` or ``f``, a comma decimal and any other text give NULL.
     """
@@ -68,13 +68,13 @@ def parse_double(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """Parses ``yyyy-m-d`` text that forms a real date; anything else gives NULL (P5)."""
+    """Parses ``yyyy-m-d`` text that forms a real date; anything else gives NULL."""
     t = F.trim(_col(c))
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-M-d"))
 
 
 def clean_medal(c: str | Column) -> Column:
-    """Maps gold, silver and bronze in any case or padding to their names; all else to 'No Medal' (P6)."""
+    """Maps gold, silver and bronze in any case or padding to their names; all else to 'No Medal'."""
     u = F.upper(F.trim(_col(c)))
     out = None
     for spelled, name in MEDAL_NAMES.items():
@@ -83,17 +83,17 @@ def clean_medal(c: str | Column) -> Column:
 
 
 def trim_or_default(c: str | Column, default: str) -> Column:
-    """Trims, then fills NULL with a default; '-' and blank text stay as they are (P7)."""
+    """Trims, then fills NULL with a default; '-' and blank text stay as they are."""
     return F.coalesce(F.trim(_col(c)), F.lit(default))
 
 
 def trim_sentinel_to_null(c: str | Column, sentinel: str = "-") -> Column:
-    """Trims, then turns the sentinel into NULL (P8)."""
+    """Trims, then turns the sentinel into NULL."""
     return F.nullif(F.trim(_col(c)), F.lit(sentinel))
 
 
 def clean_notes(c: str | Column) -> Column:
-    """Trims notes; '-' becomes 'No Notes'; NULL stays NULL (P9)."""
+    """Trims notes; '-' becomes 'No Notes'; NULL stays NULL."""
     t = F.trim(_col(c))
     return F.when(t == F.lit("-"), F.lit("No Notes")).otherwise(t)
 

@@ -9,13 +9,13 @@ KEY_SEPARATOR = "|"
 
 
 def md5_key(c: str | Column) -> Column:
-    """MD5 of one column's UTF-8 text as 32 lowercase hex digits; NULL stays NULL (X1)."""
+    """MD5 of one column's UTF-8 text as 32 lowercase hex digits; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
     return F.md5(c.cast("string"))
 
 
 def md5_composite_key(*cols: str | Column) -> Column:
-    """MD5 of the parts as text joined by a vertical bar; a NULL part gives NULL (X2).
+    """MD5 of the parts as text joined by a vertical bar; a NULL part gives NULL.
 
     ``concat`` (not ``concat_ws``) is what makes a NULL part give a NULL key.
     A 64-bit integer prints as plain decimal digits, so ``1984`` and
@@ -31,27 +31,27 @@ def md5_composite_key(*cols: str | Column) -> Column:
 
 
 def medal_difference(total: str | Column, part: str | Column) -> Column:
-    """Total minus a part; NULL if either is NULL (X3)."""
+    """Total minus a part; NULL if either is NULL."""
     total = F.col(total) if isinstance(total, str) else total
     part = F.col(part) if isinstance(part, str) else part
     return total - part
 
 
 def host_label(year: str | Column, city: str | Column) -> Column:
-    """The games filter label ``'<year> - <city>'`` (X4)."""
+    """The games filter label ``'<year> - <city>'``."""
     year = F.col(year) if isinstance(year, str) else year
     city = F.col(city) if isinstance(city, str) else city
     return F.concat(year.cast("string"), F.lit(" - "), city)
 
 
 def label_year(label: str | Column) -> Column:
-    """The year recovered from a host label: the text before the first ``' - '`` (X4)."""
+    """The year recovered from a host label: the text before the first ``' - '``."""
     label = F.col(label) if isinstance(label, str) else label
     return F.substring_index(label, " - ", 1).try_cast("bigint")
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
-    """Fractional seconds from ``start`` to ``end`` at microsecond precision (X5)."""
+    """Fractional seconds from ``start`` to ``end`` at microsecond precision."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

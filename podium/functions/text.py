@@ -1,4 +1,4 @@
-"""Name search: a user's term as a case-insensitive ``LIKE`` pattern (P14)."""
+"""Name search: a user's term as a case-insensitive ``LIKE`` pattern."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dimension builders (D1–D8).
+"""Dimension builders.
 
 Every dimension has one shape: keep rows whose required columns are present,
 project, take the distinct rows over **all** projected columns (NULLs equal),
@@ -56,43 +56,43 @@ def dimension(
 
 
 def dim_athlete(stg: DataFrame) -> DataFrame:
-    """Athlete profiles; the key hashes ``athlete_id`` alone (D1)."""
+    """Athlete profiles; the key hashes ``athlete_id`` alone."""
     cols = [F.col(c) for c in ("athlete_id", "athlete_name", "gender", "date_of_birth", "is_record_holder")]
     return dimension(stg, cols, ["athlete_id"], "athlete_sk", md5_key("athlete_id"))
 
 
 def dim_country(stg: DataFrame) -> DataFrame:
-    """Countries by name, code and first participation; the key hashes the code (D2)."""
+    """Countries by name, code and first participation; the key hashes the code."""
     cols = [F.col("country_name"), F.col("nationality").alias("country_code"), F.col("country_first_participation")]
     return dimension(stg, cols, ["nationality"], "country_sk", md5_key("country_code"))
 
 
 def dim_coach(stg: DataFrame, variant: str = MODEL) -> DataFrame:
-    """Coaches, with a default member for a missing coach (D3; D8 with ``variant='script'``)."""
+    """Coaches, with a default member for a missing coach (the standalone script's variant with ``variant='script'``)."""
     default = COACH_DEFAULT[SCRIPT if variant == SCRIPT else MODEL]
     cols = [F.coalesce(F.col("coach_name"), F.lit(default)).alias("coach_name")]
     return dimension(stg, cols, [], "coach_sk", md5_key("coach_name"))
 
 
 def dim_host(stg: DataFrame) -> DataFrame:
-    """Games year and host city pairs; both required (D4)."""
+    """Games year and host city pairs; both required."""
     cols = [F.col("year"), F.col("host_city")]
     return dimension(stg, cols, ["year", "host_city"], "host_sk", md5_composite_key("year", "host_city"))
 
 
 def dim_sport(stg: DataFrame) -> DataFrame:
-    """Sport, season and unit triples; the key hashes the sport alone (D5)."""
+    """Sport, season and unit triples; the key hashes the sport alone."""
     cols = [F.col("sport"), F.col("games_type"), F.col("result_unit")]
     return dimension(stg, cols, ["sport"], "sport_sk", md5_key("sport"))
 
 
 def dim_medals(stg: DataFrame) -> DataFrame:
-    """The medal values present in staging (D6)."""
+    """The medal values present in staging."""
     return dimension(stg, [F.col("medal")], ["medal"], "medal_sk", md5_key("medal"))
 
 
 def dim_event(stg: DataFrame) -> DataFrame:
-    """Event and participation pairs; the key is NULL when participation is NULL (D7)."""
+    """Event and participation pairs; the key is NULL when participation is NULL."""
     cols = [F.col("event"), F.col("team_or_individual")]
     return dimension(stg, cols, ["event"], "event_sk", md5_composite_key("event", "team_or_individual"))
 

@@ -1,4 +1,4 @@
-"""Fact builders (F1–F4).
+"""Fact builders.
 
 Each fact left-joins staged rows to dimensions on natural keys, keeps the
 dimension keys and copied measures, and numbers its rows without gaps.  Nothing
@@ -50,7 +50,7 @@ def athlete_performance_rows(
     """The rows of the athlete performance fact, before numbering.
 
     One row per staged row and matching athlete profile; the coach key is
-    found through the defaulted coach name (J3).
+    found through the defaulted coach name.
     """
     default = COACH_DEFAULT[SCRIPT if variant == SCRIPT else MODEL]
     s = stg.select(
@@ -67,13 +67,13 @@ def athlete_performance_rows(
 def fact_athlete_performance(
     stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str = MODEL
 ) -> DataFrame:
-    """Athlete performance fact (F1; F4 with ``variant='script'``), numbered by ``athlete_sk`` first."""
+    """Athlete performance fact (the standalone script's variant with ``variant='script'``), numbered by ``athlete_sk`` first."""
     rows = athlete_performance_rows(stg, dim_athlete, dim_coach, variant)
     return _numbered(rows, ("athlete_sk",), "athlete_performance_sk")
 
 
 def country_performance_rows(stg: DataFrame, dim_country: DataFrame) -> DataFrame:
-    """Distinct copied country figures per code, with the country key (F2 before numbering).
+    """Distinct copied country figures per code, with the country key (before numbering).
 
     The distinct comes before the join, so the join sees one row per figure
     tuple instead of one per result.
@@ -89,12 +89,12 @@ def country_performance_rows(stg: DataFrame, dim_country: DataFrame) -> DataFram
 
 
 def fact_country_performance(stg: DataFrame, dim_country: DataFrame) -> DataFrame:
-    """Country performance fact (F2), numbered by ``country_sk`` first."""
+    """Country performance fact, numbered by ``country_sk`` first."""
     return _numbered(country_performance_rows(stg, dim_country), ("country_sk",), "country_performance_sk")
 
 
 def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Each staged result with every matching dimension row's key (F3 before numbering)."""
+    """Each staged result with every matching dimension row's key (before numbering)."""
     s = stg.select(
         "athlete_id",
         F.col("nationality").alias("country_code"),
@@ -117,6 +117,6 @@ def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFr
 
 
 def fact_event_performance(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Event performance fact (F3), numbered by athlete, event and host keys first."""
+    """Event performance fact, numbered by athlete, event and host keys first."""
     rows = event_performance_rows(stg, dims)
     return _numbered(rows, ("athlete_sk", "event_sk", "host_sk"), "event_performance_sk")

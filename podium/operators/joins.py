@@ -27,12 +27,12 @@ _CHECKED: dict[int, list[tuple[DataFrame, int, bool]]] = {}
 def small_enough(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``dim`` has at most ``row_limit`` rows (stops counting past the limit)."""
     bucket = _CHECKED.setdefault(dim.semanticHash(), [])
-    for known, limit, verdict in bucket:
+    for known, limit, fits in bucket:
         if limit == row_limit and known.sameSemantics(dim):
-            return verdict
-    verdict = dim.limit(row_limit + 1).count() <= row_limit
-    bucket.append((dim, row_limit, verdict))
-    return verdict
+            return fits
+    fits = dim.limit(row_limit + 1).count() <= row_limit
+    bucket.append((dim, row_limit, fits))
+    return fits
 
 
 def maybe_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -47,7 +47,7 @@ def lookup(
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Joins ``left`` to ``dim``; NULL keys never match (J1, J2, J3).
+    """Joins ``left`` to ``dim``; NULL keys never match.
 
     ``on`` is a list of column names present on both sides (equality, not
     null-safe) or a join condition.

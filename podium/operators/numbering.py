@@ -1,4 +1,4 @@
-"""Gapless global row numbers without funnelling a table through one task (W1).
+"""Gapless global row numbers without funnelling a table through one task.
 
 ``row_number()`` over a window with no partition moves every row into one
 partition.  Here the rows are range-partitioned and sorted by the requested

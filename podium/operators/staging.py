@@ -51,7 +51,7 @@ STAGING_COLUMNS = FEED_COLUMNS + ("loaded_at",)
 
 
 def staged_column(name: str, variant: str = MODEL):
-    """The cleaning expression for one feed column (P1–P9)."""
+    """The cleaning expression for one feed column."""
     c = F.col(name)
     if name == "athlete_id":
         return c
@@ -84,7 +84,7 @@ def clean_rows(raw: DataFrame, variant: str = MODEL) -> DataFrame:
 
 
 def stage(raw: DataFrame, variant: str = MODEL) -> DataFrame:
-    """Staging (P11, P12): rows with an athlete id, cleaned; repeated rows kept.
+    """Staging: rows with an athlete id, cleaned; repeated rows kept.
 
     The filter is on the untouched ``athlete_id`` column, so Catalyst pushes it
     into the Parquet scan.

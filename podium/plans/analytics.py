@@ -1,4 +1,4 @@
-"""The warehouse's analytical queries (Q1–Q18 and the overview helpers).
+"""The warehouse's analytical queries: overview figures and charts, and the country, athlete and events pages.
 
 Every function takes the star (or the tables it needs) and returns a lazy
 ``DataFrame``; user arguments become column literals, never SQL text.  Joins
@@ -26,24 +26,24 @@ TOP_LIST_SIZE = 10
 EVENT_RESULTS_LIMIT = 500
 
 
-# ---- overview figures (Q1–Q4) ----------------------------------------------
+# ---- overview figures ----------------------------------------------
 def total_athletes(star: Star) -> DataFrame:
-    """Distinct athlete ids in the athlete dimension (Q1)."""
+    """Distinct athlete ids in the athlete dimension."""
     return star.dim_athlete.agg(F.count_distinct("athlete_id").cast("bigint").alias("total_athletes"))
 
 
 def total_countries(star: Star) -> DataFrame:
-    """Rows of the country dimension, not distinct codes (Q2)."""
+    """Rows of the country dimension, not distinct codes."""
     return star.dim_country.agg(F.count(F.lit(1)).cast("bigint").alias("total_countries"))
 
 
 def total_sports(star: Star) -> DataFrame:
-    """Distinct sport names in the sport dimension (Q3)."""
+    """Distinct sport names in the sport dimension."""
     return star.dim_sport.agg(F.count_distinct("sport").cast("bigint").alias("total_sports"))
 
 
 def total_events(star: Star) -> DataFrame:
-    """Rows of the event dimension, those with a NULL key included (Q4)."""
+    """Rows of the event dimension, those with a NULL key included."""
     return star.dim_event.agg(F.count(F.lit(1)).cast("bigint").alias("total_events"))
 
 
@@ -54,9 +54,9 @@ def approx_total_athletes(star: Star, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# ---- overview charts (Q5–Q7) -----------------------------------------------
+# ---- overview charts -----------------------------------------------
 def medal_distribution(star: Star) -> DataFrame:
-    """Event-fact rows per medal won, without 'No Medal' (Q5).
+    """Event-fact rows per medal won, without 'No Medal'.
 
     The fact is reduced to one count per medal key before it meets the
     dimension, so only a handful of rows cross the shuffle.
@@ -76,7 +76,7 @@ def medal_distribution(star: Star) -> DataFrame:
 
 
 def top_countries(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
-    """The ten countries with the largest copied medal totals (Q6)."""
+    """The ten countries with the largest copied medal totals."""
     rows = star.fact_country_performance.join(star.dim_country, "country_sk").select(
         "country_name",
         F.col("country_total_gold").alias("gold"),
@@ -97,7 +97,7 @@ def _sport_athletes(star: Star) -> DataFrame:
 
 
 def top_sports(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
-    """The ten sports with the most distinct athletes in the event fact (Q7)."""
+    """The ten sports with the most distinct athletes in the event fact."""
     counts = _sport_athletes(star).groupBy("sport").agg(
         F.count_distinct("athlete_sk").cast("bigint").alias("total_athletes")
     )
@@ -123,12 +123,12 @@ def approx_sport_athletes(star: Star, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# ---- countries page (Q8, Q9, Q17) --------------------------------------------
+# ---- countries page --------------------------------------------
 MEDAL_TABLE_COLUMNS = ("country_name", "gold", "other_medals", "total_medals", "best_rank", "first_participation")
 
 
 def medal_table(star: Star) -> DataFrame:
-    """Full medal table from the copied country figures (Q8).
+    """Full medal table from the copied country figures.
 
     First participation comes from the country dimension, not the fact.
     """
@@ -146,7 +146,7 @@ def medal_table(star: Star) -> DataFrame:
 
 
 def country_profile(star: Star, country_name: str) -> DataFrame:
-    """Headline figures of one country: the first medal-table row with that name (Q17)."""
+    """Headline figures of one country: the first medal-table row with that name."""
     return (
         medal_table(star)
         .where(F.col("country_name") == F.lit(country_name))
@@ -167,7 +167,7 @@ COUNTRY_ATHLETE_COLUMNS = (
 
 
 def country_athletes(star: Star, country_name: str) -> DataFrame:
-    """Athletes with an event result for the named country, with their career figures (Q9).
+    """Athletes with an event result for the named country, with their career figures.
 
     The country filter becomes two semi-joins: country keys with that name,
     then athlete keys with an event row for one of them.
@@ -190,7 +190,7 @@ def country_athletes(star: Star, country_name: str) -> DataFrame:
     )
 
 
-# ---- athletes page (Q10–Q12, Q18) ----------------------------------------------
+# ---- athletes page ----------------------------------------------
 ATHLETE_SEARCH_COLUMNS = (
     "athlete_name",
     "gender",
@@ -214,7 +214,7 @@ def _matching_profiles(star: Star, term: str) -> DataFrame:
 
 
 def athlete_search(star: Star, term: str) -> DataFrame:
-    """Distinct profiles of athletes whose name contains ``term`` (Q10).
+    """Distinct profiles of athletes whose name contains ``term``.
 
     Both facts are reduced to their distinct projections per athlete key before
     they meet, so an athlete with many rows in both facts never produces the
@@ -260,7 +260,7 @@ ATHLETE_CAREER_COLUMNS = ("athlete_name", "gold_medals", "total_medals_won", "to
 
 
 def athlete_career(star: Star, term: str) -> DataFrame:
-    """Career figures, only when the name search returns exactly one row (Q18).
+    """Career figures, only when the name search returns exactly one row.
 
     At most two search rows are looked at; the count is a window over those.
     """
@@ -273,7 +273,7 @@ ATHLETE_EVENT_COLUMNS = ("year", "host_city", "sport", "event", "medal", "result
 
 
 def athlete_events(star: Star, term: str) -> DataFrame:
-    """Every event result of athletes whose name matches ``term``, newest games first (Q11)."""
+    """Every event result of athletes whose name matches ``term``, newest games first."""
     athletes = maybe_broadcast(_matching_profiles(star, term).select("athlete_sk"))
     f = star.fact_event_performance.join(athletes, "athlete_sk")
     rows = (
@@ -297,7 +297,7 @@ TOP_ATHLETE_COLUMNS = (
 
 
 def top_athletes(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
-    """The ten athlete-fact rows with the most copied career medals (Q12).
+    """The ten athlete-fact rows with the most copied career medals.
 
     The order is led by the fact's own total, and every fact row with a known
     athlete key yields at least one output row.  So the k-th largest total
@@ -328,19 +328,19 @@ def top_athletes(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
     return rows.orderBy(*order_spec(TOP_ATHLETE_COLUMNS, descending=["total_medals"], leading=["total_medals"])).limit(k)
 
 
-# ---- events page (Q13–Q16) ---------------------------------------------------
+# ---- events page ---------------------------------------------------
 def sport_list(star: Star) -> DataFrame:
-    """Distinct sports in code-point order (Q13)."""
+    """Distinct sports in code-point order."""
     return star.dim_sport.select("sport").distinct().orderBy(asc("sport"))
 
 
 def host_list(star: Star) -> DataFrame:
-    """Distinct games, newest year first (Q14)."""
+    """Distinct games, newest year first."""
     return star.dim_host.select("year", "host_city").distinct().orderBy(desc("year"), asc("host_city"))
 
 
 def host_labels(star: Star) -> DataFrame:
-    """Games filter labels ``'<year> - <city>'`` and the year read back from each (X4)."""
+    """Games filter labels ``'<year> - <city>'`` and the year read back from each."""
     hosts = star.dim_host.select("year", "host_city").distinct()
     labelled = hosts.select("year", "host_city", host_label("year", "host_city").alias("label"))
     return labelled.orderBy(desc("year"), asc("host_city")).select("label", label_year("label").alias("label_year"))
@@ -362,7 +362,7 @@ EVENT_RESULT_COLUMNS = (
 
 
 def event_results(star: Star, sport: str | None = None, year: int | None = None, limit: int = EVENT_RESULTS_LIMIT) -> DataFrame:
-    """Medal results with games, sport, event, athlete and country; first 500 rows (Q15).
+    """Medal results with games, sport, event, athlete and country; first 500 rows.
 
     ``sport`` and ``year`` filter when given; the year filter ignores the
     city, so two games in one year both match.  Medals sort as text.
@@ -413,7 +413,7 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
 
 
 def sport_summary(star: Star) -> DataFrame:
-    """Per sport and season: distinct athletes, distinct events and medal rows (Q16).
+    """Per sport and season: distinct athletes, distinct events and medal rows.
 
     The fact is first reduced to counts per (sport, event, medal, athlete)
     key with partial aggregation; the dimensions are then joined to those

@@ -1,4 +1,4 @@
-"""End-to-end jobs: ingesting delivered files, monitoring, and the scheduled refresh (R2).
+"""End-to-end jobs: ingesting delivered files, monitoring, and the scheduled refresh.
 
 Each step is a Spark job over the warehouse's tables; the steps run in order
 and an exception stops the steps after it.
@@ -49,7 +49,7 @@ def ingest_feed_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: dt.date
 
 
 def ingest_csv(warehouse: Warehouse, csv: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Appends one CSV load (read with ``read_feed_csv``) to the raw table, stamped ``loaded_at`` (S3).
+    """Appends one CSV load (read with ``read_feed_csv``) to the raw table, stamped ``loaded_at``.
 
     A value longer than 500 characters fails the load before anything is
     appended.

@@ -1,4 +1,4 @@
-"""Data-quality checks, row-count history and the run log (M1–M11).
+"""Data-quality checks, row-count history and the run log.
 
 A check is a name, an observed count and an expectation.  Each table is
 aggregated once, every check's count comes from that one pass, and the
@@ -89,7 +89,7 @@ CHECK_NAMES = (
 
 
 def quality_report(star: Star) -> DataFrame:
-    """The six checks (M1–M7) as ``(check, passed, actual)`` rows."""
+    """The six checks as ``(check, passed, actual)`` rows."""
     checks = [
         not_null(CHECK_NAMES[0], star.dim_athlete, "athlete_id"),
         not_null(CHECK_NAMES[1], star.dim_country, "country_code"),
@@ -105,7 +105,7 @@ def quality_report(star: Star) -> DataFrame:
 
 
 def quality_status(report: DataFrame) -> DataFrame:
-    """Passed and total checks, and ``SUCCESS`` only if every check passed (M9)."""
+    """Passed and total checks, and ``SUCCESS`` only if every check passed."""
     return report.agg(
         F.count_if("passed").cast("bigint").alias("passed"),
         F.count(F.lit(1)).cast("bigint").alias("total"),
@@ -132,7 +132,7 @@ def read_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def record_table_counts(warehouse: Warehouse, star: Star, recorded_at: dt.datetime | None = None) -> DataFrame:
-    """Appends the eleven table counts with one shared timestamp (M8); returns the appended rows.
+    """Appends the eleven table counts with one shared timestamp; returns the appended rows.
 
     The counts are computed once, appended in one write, and the appended
     rows are read back by their timestamp.
@@ -165,7 +165,7 @@ def run_log_row(
     completed_at: dt.datetime | None = None,
     error_message: str | None = None,
 ) -> DataFrame:
-    """One audit row; the duration is computed from the two timestamps (M10, X5)."""
+    """One audit row; the duration is computed from the two timestamps."""
     completed_at = completed_at or max(utc_now(), started_at)
     row = spark.createDataFrame(
         [(run_id, step_name, status, int(rows_processed), started_at, completed_at, error_message)],
@@ -185,13 +185,13 @@ def run_log_row(
 
 
 def append_run_log(warehouse: Warehouse, row: DataFrame) -> None:
-    """Appends audit rows to the run log, creating it if absent (M10)."""
+    """Appends audit rows to the run log, creating it if absent."""
     create_monitoring_tables(warehouse)
     warehouse.append(MONITORING_LAYER, RUN_LOG_TABLE, row.coalesce(1))
 
 
 def run_history(run_log: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most recent run-log rows, newest first (M11)."""
+    """The ``n`` most recent run-log rows, newest first."""
     return (
         run_log.select("run_id", "step_name", "status", "rows_processed", "duration_secs", "started_at")
         .orderBy(

@@ -1,4 +1,4 @@
-"""The star schema: building it from the raw layer and reading it back (R1).
+"""The star schema: building it from the raw layer and reading it back.
 
 Layers are written in order, and each is read back from storage before the
 next is built, so staging is computed once for its ten readers and every

@@ -83,7 +83,7 @@ def missing_to_null(c: Column) -> Column:
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Reads delivered CSV files as text columns named by their header (S1).
+    """Reads delivered CSV files as text columns named by their header.
 
     No schema is applied and nothing is inferred, so every value stays text as
     written.  A doubled quote inside a quoted field stands for one quote.
@@ -101,7 +101,7 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
-    """Picks the 30 feed columns by name (S2).
+    """Picks the 30 feed columns by name.
 
     An absent column or a missing-value token becomes NULL; other columns
     are dropped.

@@ -63,7 +63,7 @@ class Warehouse:
         return None if row is None else row["v"]
 
     def replace(self, layer: str, name: str, df: DataFrame, row_count: int | None = None) -> DataFrame:
-        """Stores ``df`` as the new contents of a table and returns the stored table (S4).
+        """Stores ``df`` as the new contents of a table and returns the stored table.
 
         The data goes to a fresh version folder first; only after that write
         succeeds is the version committed.  A failure at any point before the
@@ -78,7 +78,7 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.table_path(layer, name)}/v={version}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Reads the current contents of a replaced table (S5)."""
+        """Reads the current contents of a replaced table."""
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been built in {self.root}")
@@ -98,7 +98,7 @@ class Warehouse:
         self.spark.createDataFrame([], schema).write.mode("append").parquet(self.table_path(layer, name))
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
-        """Appends rows to an append-only table in one write job (S3)."""
+        """Appends rows to an append-only table in one write job."""
         df.write.mode("append").parquet(self.table_path(layer, name))
 
     def read_appended(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
