@@ -65,42 +65,50 @@ def read_star(warehouse: Warehouse) -> Star:
     return Star(**{n: warehouse.read(_layer(n), n) for n in STAR_TABLES})
 
 
+def _replace_all(warehouse: Warehouse, layer: str, builds: dict) -> dict[str, DataFrame]:
+    """Writes independent tables of one layer concurrently; returns them as stored.
+
+    Each table is its own Spark job, submitted from its own thread, so small
+    tables do not wait for each other and a large cluster runs them side by
+    side.  The first failure is raised after every submitted write has ended;
+    tables already written stay committed, the failed one keeps its previous
+    version.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {
+            name: pool.submit(lambda n=name, b=build: warehouse.replace(layer, n, b())) for name, build in builds.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star(warehouse: Warehouse, raw: DataFrame, variant: str = MODEL) -> Star:
     """Rebuilds staging, then the dimensions, then the facts, each replacing its table.
 
     ``variant='script'`` builds the standalone script's warehouse: script
-    staging and the ``Unknown`` coach default.
+    staging and the ``Unknown`` coach default.  Tables of one layer depend
+    only on the layer before, so they are written concurrently.
     """
     if variant not in (MODEL, SCRIPT):
         raise ValueError(f"unknown variant {variant!r}")
     stg = warehouse.replace(STAGING_LAYER, STAGING_TABLE, stage(raw, variant))
 
-    dims = {}
-    for name, df in dimops.build_dimensions(stg, variant).items():
-        dims[name] = warehouse.replace(ANALYTICS_LAYER, name, df)
+    dim_plans = dimops.build_dimensions(stg, variant)
+    dims = _replace_all(warehouse, ANALYTICS_LAYER, {n: (lambda df=df: df) for n, df in dim_plans.items()})
 
-    f1 = warehouse.replace(
+    facts = _replace_all(
+        warehouse,
         ANALYTICS_LAYER,
-        "fact_athlete_performance",
-        factops.fact_athlete_performance(stg, dims["dim_athlete"], dims["dim_coach"], variant),
-    )
-    f2 = warehouse.replace(
-        ANALYTICS_LAYER,
-        "fact_country_performance",
-        factops.fact_country_performance(stg, dims["dim_country"]),
-    )
-    f3 = warehouse.replace(
-        ANALYTICS_LAYER,
-        "fact_event_performance",
-        factops.fact_event_performance(stg, dims),
-    )
-    return Star(
-        stg_athlete_events=stg,
-        fact_athlete_performance=f1,
-        fact_country_performance=f2,
-        fact_event_performance=f3,
-        **dims,
+        {
+            "fact_athlete_performance": lambda: factops.fact_athlete_performance(
+                stg, dims["dim_athlete"], dims["dim_coach"], variant
+            ),
+            "fact_country_performance": lambda: factops.fact_country_performance(stg, dims["dim_country"]),
+            "fact_event_performance": lambda: factops.fact_event_performance(stg, dims),
+        },
     )
+    return Star(stg_athlete_events=stg, **dims, **facts)
 
 
 def table_counts(star: Star) -> DataFrame:
