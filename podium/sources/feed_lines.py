@@ -48,24 +48,29 @@ def split_fields(line: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their field arrays: ``file_name, line_no, fields``."""
-    return spread(lines).select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+    """Lines with their field arrays: ``file_name, line_no, line, fields``."""
+    return spread(lines).select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields"))
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
     """One row per file: header fields, data rows, widths and whether a load accepts it.
 
     Columns: ``file_name, header, data_rows, header_columns, accepted, reason``.
+    Every aggregate is hash-based with map-side partial aggregation: the
+    header text is kept with ``collect_set`` (one element per file), and only
+    that one text per file is split after the aggregation.
     """
     parsed = parsed_lines(lines)
     width = F.size("fields")
     longest = F.aggregate(F.col("fields"), F.lit(0), lambda acc, f: F.greatest(acc, F.length(f)))
     per_file = parsed.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("fields"))).alias("header"),
+        F.array_max(F.collect_set(F.when(F.col("line_no") == 1, F.col("line")))).alias("_header_line"),
         F.count_if(F.col("line_no") > 1).cast("bigint").alias("data_rows"),
         F.max(F.when(F.col("line_no") > 1, width)).alias("_widest"),
         F.max(longest).alias("_longest"),
     )
+    header = F.when(F.col("_header_line").isNotNull(), split_fields(F.col("_header_line")))
+    per_file = per_file.withColumn("header", header)
     header_columns = F.coalesce(F.size("header"), F.lit(0)).cast("bigint")
     too_wide = F.coalesce(F.col("_widest") > header_columns, F.lit(False))
     too_long = F.coalesce(F.col("_longest") > MAX_VALUE_LENGTH, F.lit(False))
