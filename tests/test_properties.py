@@ -77,3 +77,26 @@ def test_approximate_counts_within_five_percent(spark):
     assert set(approx_per_sport) == set(exact_per_sport)
     for sport, n in exact_per_sport.items():
         assert abs(approx_per_sport[sport] - n) <= 0.05 * n
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.one_of(st.none(), st.integers(-3, 3))),
+        min_size=0,
+        max_size=200,
+    ),
+    parts=st.integers(1, 9),
+)
+def test_numbering_equals_a_global_window(spark, rows, parts):
+    from pyspark.sql import Window
+
+    from podium.functions.ordering import asc
+    from podium.operators.numbering import number_rows
+
+    # Made-up keys with many ties and NULLs; the single-partition window is the brute-force reference.
+    df = spark.createDataFrame(rows, "k string, v int").repartition(parts)
+    order = [asc("k"), asc("v")]
+    got = [tuple(r) for r in number_rows(df, order, "n").orderBy("n").collect()]
+    want = [tuple(r) for r in df.select(F.row_number().over(Window.orderBy(*order)).alias("n"), "k", "v").orderBy("n").collect()]
+    assert got == want
