@@ -46,10 +46,12 @@ def read_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivered files of a source folder, one row per physical line."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/feed_lines.parquet").select("file_name", "line_no", "line")
 
 
 def read_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monitoring run history of a source folder, with the run log's schema."""
     return spark.read.schema(quality.RUN_LOG_SCHEMA).parquet(f"{source_dir.rstrip('/')}/run_log.parquet")
 
 
@@ -74,15 +76,18 @@ def built_star(spark: SparkSession, source_dir: str, variant: str = stgops.MODEL
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table of the star built from a source folder."""
     return built_star(spark, source_dir).stg_athlete_events
 
 
 # ---- warehouse tables --------------------------------------------------------------
 def stg_athlete_events(spark, source_dir):
+    """The staging table: raw results with an athlete id, cleaned and typed."""
     return _staged(spark, source_dir)
 
 
 def stg_athlete_events_script(spark, source_dir):
+    """Staging as the standalone script builds it: '-' coach and record texts become NULL, no defaults."""
     return built_star(spark, source_dir, stgops.SCRIPT).stg_athlete_events
 
 
@@ -118,6 +123,7 @@ def build_star_app(spark, source_dir, variant=stgops.MODEL):
 
 
 def build_star_script_app(spark, source_dir):
+    """Rebuilds the standalone script's warehouse into a new folder; returns each table's row count."""
     return build_star_app(spark, source_dir, stgops.SCRIPT)
 
 
@@ -211,10 +217,12 @@ def ingest_feed_files(spark, source_dir):
 
 # ---- monitoring ------------------------------------------------------------------------------
 def quality_report(spark, source_dir):
+    """The six data-quality checks over the star built from a source folder."""
     return quality.quality_report(built_star(spark, source_dir))
 
 
 def quality_status(spark, source_dir):
+    """Passed and total checks and the overall SUCCESS or WARNING status."""
     return quality.quality_status(quality.quality_report(built_star(spark, source_dir)))
 
 
