@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from podium.llm.words import SPACE_RUN, WORD, let, split_words
 from podium.session import materialize
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 #: Words a document must have, and the largest share of its words in repeated phrases.
 MIN_WORDS = 50
@@ -36,10 +36,6 @@ MAX_DUPLICATE_LINES = 0.5
 MAX_HOST_RATE = 0.5
 
 
-def _count_chars(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text."""
 
@@ -100,8 +96,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             words.alias("words"),
             lines.alias("lines"),
             F.length(F.regexp_replace(body, SPACE_RUN, "")).cast("long").alias("word_chars"),
-            _count_chars(body, SYMBOLS).cast("long").alias("n_symbols"),
-            _count_chars(body, "!").cast("long").alias("n_shouts"),
+            F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count(body, F.lit("!")).cast("long").alias("n_shouts"),
         ),
     )
 

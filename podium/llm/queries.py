@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import curriculum, host_quality, packing, secret_scan, simhash
-from podium.session import materialize
+from podium.llm import (
+    capture_index,
+    class_model,
+    curriculum,
+    host_quality,
+    neighbour_graph,
+    packing,
+    quality_rules_model,
+    repeated_text,
+    secret_scan,
+    simhash,
+)
+from podium.llm.words import let
+from podium.session import materialize, scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +72,46 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
     pieces = packing.cut_documents(read_table(spark, folder, "documents"))
     return packing.pack(materialize(pieces, "pieces"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from rules learnt on the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_rules_model.train(docs, read_table(spark, folder, "labels"))
+    scored = docs.select(
+        "doc_id",
+        quality_rules_model.held_out(F.col("doc_id")).alias("held_out"),
+        let(quality_rules_model.text_statistics(F.col("text")), model.score).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives every page, then finds and reads each one back through the capture index."""
+    archive = scratch_path(spark, "archive")
+    captures = capture_index.write_archives(read_table(spark, folder, "pages"), archive)
+    index = capture_index.open_index(archive, capture_index.write_index(captures, archive))
+    records = capture_index.read_records(capture_index.locate(captures, index), archive, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbour_graph.nearest(vectors.where("vec_id % 50 = 0"), neighbour_graph.build_index(vectors))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    left = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a class model that never saw a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    texts = docs.select(
+        "doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
+    )
+    return class_model.ClassModel(texts.where(~F.col("held_out"))).score(texts)
