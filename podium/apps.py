@@ -8,14 +8,13 @@ result as a ``DataFrame``.
 Warehouses are written under the shared folder named by
 ``spark.checkpoint.dir`` (see ``podium.session``).  Within one Spark
 application the star built from a source folder is reused by every query that
-reads it; jobs that change a warehouse (ingestion, refresh, monitoring,
+reads it until the folder's files change; jobs that change a warehouse (ingestion, refresh, monitoring,
 streaming) always work on a new one.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 
@@ -35,7 +34,7 @@ from podium.sources.warehouse import Warehouse
 DEFAULT_COUNTRY = "Valdoria"
 DEFAULT_SEARCH_TERM = "o'"
 
-_BUILT: dict[tuple[str, str, str], Star] = {}
+_BUILT: dict[tuple, tuple[list, Star]] = {}
 _LOCK = threading.Lock()
 
 
@@ -60,18 +59,25 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, f"{checkpoint_root(spark)}/podium-warehouse/{purpose}-{uuid.uuid4().hex}")
 
 
+def source_files(spark: SparkSession, source_dir: str) -> list[tuple]:
+    """Path, time of change and size of the files that hold the results; contents are not read."""
+    files = spark.read.format("binaryFile").load(f"{source_dir.rstrip('/')}/athlete_results.parquet")
+    return sorted(tuple(f) for f in files.select("path", "modificationTime", "length").collect())
+
+
 def built_star(spark: SparkSession, source_dir: str, variant: str = stgops.MODEL) -> Star:
-    """The star built from a source folder's results, built once per Spark application."""
+    """The star built from a source folder's results, rebuilt when the folder's files have changed."""
     apply_recommended_conf(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), variant)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), variant)
     with _LOCK:
-        star = _BUILT.get(key)
-        if star is None:
+        files = source_files(spark, source_dir)
+        known, star = _BUILT.get(key, (None, None))
+        if known != files:
             digest = hashlib.sha1(key[1].encode()).hexdigest()[:10]
             warehouse = new_warehouse(spark, f"star-{variant}-{digest}")
             build_star(warehouse, read_results(spark, source_dir), variant)
             star = read_star(warehouse)
-            _BUILT[key] = star
+            _BUILT[key] = files, star
     return star
 
 
@@ -231,11 +237,9 @@ def run_history(spark, source_dir):
     return quality.run_history(read_run_log(spark, source_dir))
 
 
-def _seeded_warehouse(spark, source_dir, purpose):
-    """A new warehouse whose raw table and run log start as the source folder's tables."""
+def _monitored_warehouse(spark, source_dir, purpose):
+    """A new warehouse whose run log starts as the source folder's."""
     warehouse = new_warehouse(spark, purpose)
-    jobs.create_raw_table(warehouse)
-    warehouse.append(jobs.RAW_LAYER, jobs.RAW_TABLE, read_results(spark, source_dir))
     quality.create_monitoring_tables(warehouse)
     quality.append_run_log(warehouse, read_run_log(spark, source_dir))
     return warehouse
@@ -244,23 +248,25 @@ def _seeded_warehouse(spark, source_dir, purpose):
 def table_row_counts(spark, source_dir):
     """Appends the eleven table counts to a new warehouse's history; returns the appended rows."""
     apply_recommended_conf(spark)
-    warehouse = _seeded_warehouse(spark, source_dir, "row-counts")
-    star = build_star(warehouse, jobs.read_raw(warehouse))
+    warehouse = _monitored_warehouse(spark, source_dir, "row-counts")
+    star = build_star(warehouse, read_results(spark, source_dir))
     return quality.record_table_counts(warehouse, star)
 
 
 def monitoring_run(spark, source_dir):
     """Runs monitoring over a star built from the source folder; returns the logged row."""
     apply_recommended_conf(spark)
-    warehouse = _seeded_warehouse(spark, source_dir, "monitoring")
-    star = build_star(warehouse, jobs.read_raw(warehouse))
+    warehouse = _monitored_warehouse(spark, source_dir, "monitoring")
+    star = build_star(warehouse, read_results(spark, source_dir))
     return jobs.monitoring_run(warehouse, star).run_log_row
 
 
 def refresh_warehouse(spark, source_dir):
     """The scheduled refresh over the source folder's files, raw table and run log; returns the checks."""
     apply_recommended_conf(spark)
-    warehouse = _seeded_warehouse(spark, source_dir, "refresh")
+    warehouse = _monitored_warehouse(spark, source_dir, "refresh")
+    jobs.create_raw_table(warehouse)
+    warehouse.append(jobs.RAW_LAYER, jobs.RAW_TABLE, read_results(spark, source_dir))
     _, result = jobs.refresh_warehouse(warehouse, read_feed_lines(spark, source_dir))
     return result.report
 

@@ -16,7 +16,7 @@ from podium import apps
 from podium.functions import clean, keys
 from podium.functions.ordering import asc, desc
 from podium.functions.text import name_matches
-from podium.operators.joins import lookup, maybe_broadcast
+from podium.operators.joins import lookup
 from podium.operators.numbering import number_rows
 from podium.operators.staging import COACH_DEFAULT, INTEGER_COLUMNS, DOUBLE_COLUMNS, MODEL, TRIMMED_COLUMNS
 from podium.plans import quality
@@ -152,7 +152,7 @@ def join_star(spark, source_dir):
     s = _star(spark, source_dir)
     f = s.fact_event_performance
     for dim, key in ((s.dim_host, "host_sk"), (s.dim_sport, "sport_sk"), (s.dim_event, "event_sk"), (s.dim_medals, "medal_sk")):
-        f = f.join(maybe_broadcast(dim), key)
+        f = f.join(dim, key)
     return f
 
 

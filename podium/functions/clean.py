@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  Anything else is not a number, even if
-# Spark's own cast would accept it (it also accepts tabs, "1d" and "1f").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Spark's own cast would accept it (it also accepts tabs, "1d" and "1f").  ``\z`` is
+# the very end of the text; ``$`` would also match before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The special floating-point words a feed may carry.
-NAN_PATTERN = r"^(?i)[+-]?nan$"
-INFINITY_PATTERN = r"^(?i)[+]?(inf|infinity)$"
-NEGATIVE_INFINITY_PATTERN = r"^(?i)-(inf|infinity)$"
+NAN_PATTERN = r"^(?i)nan\z"
+INFINITY_PATTERN = r"^(?i)[+]?inf\z"
+NEGATIVE_INFINITY_PATTERN = r"^(?i)-inf\z"
 # Year-month-day with dashes; month and day of one or two digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Medal spellings after trimming and upper-casing, and their staged form.
 MEDAL_NAMES = {"GOLD": "Gold", "SILVER": "Silver", "BRONZE": "Bronze"}
@@ -47,10 +48,15 @@ def parse_long(c: str | Column) -> Column:
     ``'23.0'`` gives 23, ``'22.5'`` 23, ``'-22.5'`` -23 and ``'1e2'`` 100.  Text
     that is not a decimal number, or a value beyond 64 bits, gives NULL.  The
     route through ``decimal(38,0)`` does the rounding; ``try_cast`` keeps ANSI
-    mode from raising on overflow.
+    mode from raising on overflow.  Values that round to zero skip that route, as a
+    decimal with millions of places would take long to build.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,0)").try_cast("bigint"))
+    small = F.abs(t.try_cast("double")) < 0.5
+    return F.when(
+        t.rlike(DECIMAL_PATTERN),
+        F.when(small, F.lit(0).cast("bigint")).otherwise(t.try_cast("decimal(38,0)").try_cast("bigint")),
+    )
 
 
 def parse_double(c: str | Column) -> Column:

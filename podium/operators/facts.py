@@ -5,9 +5,8 @@ dimension keys and copied measures, and numbers its rows without gaps.  Nothing
 is summed: every measure is copied from the feed.  A dimension whose key
 repeats multiplies the rows that match it; that is kept on purpose.
 
-Small dimensions are broadcast after a size check; the athlete dimension grows
-with the data and is joined with a shuffle that adaptive execution can split
-when one athlete holds many rows.
+Spark chooses each join by the sizes it finds at run time.  The athlete dimension
+is joined first, while the rows are narrow and no other join has multiplied them.
 """
 
 from __future__ import annotations
@@ -107,12 +106,12 @@ def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFr
         "medal",
         "result_value",
     )
-    j = lookup(s, dims["dim_country"].select("country_code", "country_sk"), ["country_code"])
+    j = lookup(s, dims["dim_athlete"].select("athlete_id", "athlete_sk"), ["athlete_id"])
+    j = lookup(j, dims["dim_country"].select("country_code", "country_sk"), ["country_code"])
     j = lookup(j, dims["dim_host"].select("year", "host_city", "host_sk"), ["year", "host_city"])
     j = lookup(j, dims["dim_sport"].select("sport", "games_type", "sport_sk"), ["sport", "games_type"])
     j = lookup(j, dims["dim_event"].select("event", "team_or_individual", "event_sk"), ["event", "team_or_individual"])
     j = lookup(j, dims["dim_medals"].select("medal", "medal_sk"), ["medal"])
-    j = lookup(j, dims["dim_athlete"].select("athlete_id", "athlete_sk"), ["athlete_id"])
     return j.select("athlete_sk", "country_sk", "host_sk", "sport_sk", "event_sk", "result_value", "medal_sk")
 
 

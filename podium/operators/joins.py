@@ -1,9 +1,7 @@
 """Lookup joins from a large table to a dimension.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; a larger dimension is joined with a shuffle and left to adaptive
-execution, which also splits skewed partitions of the large side.  Counting a
-stored Parquet table reads only file footers.
+No join is hinted: adaptive execution knows the real size of both sides at run
+time, broadcasts a small dimension, and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -11,45 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.  Dimension
-# rows are a few short strings, so this stays well under 100 MB in memory.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-# Checked sizes by plan: a stored table read once is immutable, so queries
-# that share it (with the same projection) need not count it again.  Entries
-# are matched with ``sameSemantics``, so a hash collision cannot mix them up.
-_CHECKED: dict[int, list[tuple[DataFrame, int, bool]]] = {}
-
-
-def small_enough(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows (stops counting past the limit)."""
-    bucket = _CHECKED.setdefault(dim.semanticHash(), [])
-    for known, limit, fits in bucket:
-        if limit == row_limit and known.sameSemantics(dim):
-            return fits
-    fits = dim.limit(row_limit + 1).count() <= row_limit
-    bucket.append((dim, row_limit, fits))
-    return fits
-
-
-def maybe_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast if its size is within the bound, else unchanged."""
-    return F.broadcast(dim) if small_enough(dim, row_limit) else dim
-
-
-def lookup(
-    left: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def lookup(left: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Joins ``left`` to ``dim``; NULL keys never match.
 
     ``on`` is a list of column names present on both sides (equality, not
     null-safe) or a join condition.
     """
-    return left.join(maybe_broadcast(dim, row_limit), on if isinstance(on, Column) else list(on), how)
+    return left.join(dim, on if isinstance(on, Column) else list(on), how)

@@ -1,15 +1,15 @@
 """Rows repeated a counted number of times, without one huge row or task.
 
-``explode(sequence(1, n))`` builds an n-element array inside one row, which
-breaks when a single row stands for a large share of a table.  Here the
-copies are made in two steps: a row first becomes ceil(n / chunk) chunk rows,
-which are spread over the cluster, and each chunk row then becomes at most
-``chunk`` copies.  No array holds more than max(n / chunk, chunk) elements.
+``explode(sequence(1, n))`` makes every copy in the task that holds the row, which
+breaks when a single row stands for a large share of a table.  Only such rows are
+treated apart: they become ceil(n / chunk) chunk rows, which are spread over the
+cluster before each becomes at most ``chunk`` copies.  All other rows are repeated
+where they are, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 10_000
@@ -18,14 +18,13 @@ CHUNK = 10_000
 def replicate(df: DataFrame, count_column: str, chunk: int = CHUNK) -> DataFrame:
     """Each row of ``df`` repeated ``count_column`` times; the count column is dropped."""
     columns = [c for c in df.columns if c != count_column]
-    n = F.col(count_column)
-    chunks = df.select(
-        *columns,
-        n.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))).alias("_chunk"),
-    )
-    size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk)
-    spread_chunks = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return spread_chunks.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_copy")).drop(
-        "_copy"
+    n = F.col(count_column).cast("bigint")
+
+    def repeat(rows: DataFrame, times: Column) -> DataFrame:
+        return rows.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), times)).alias("_copy")).drop("_copy")
+
+    chunks = df.where(n > chunk).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))).alias("_chunk")
     )
+    size = F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)
+    return repeat(df.where(n.between(1, chunk)), n).unionByName(repeat(chunks.repartition("_chunk"), size))

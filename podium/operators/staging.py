@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import clean
-from podium.session import spread
 from podium.sources.feed import FEED_COLUMNS
 
 TRIMMED_COLUMNS = (
@@ -89,12 +88,12 @@ def stage(raw: DataFrame, variant: str = MODEL) -> DataFrame:
     The filter is on the untouched ``athlete_id`` column, so Catalyst pushes it
     into the Parquet scan.
     """
-    return clean_rows(spread(raw.where(F.col("athlete_id").isNotNull())), variant)
+    return clean_rows(raw.where(F.col("athlete_id").isNotNull()), variant)
 
 
 def _rows_per_load(raw: DataFrame) -> DataFrame:
     """Rows counted per (feed content, load); copies collapse map-side before the shuffle."""
-    return spread(raw).groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    return raw.groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _with_first_load(per_load: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def cast_failure_report(raw: DataFrame) -> DataFrame:
     One aggregate pass over the rows with an athlete id; the 15 pairs of counts
     are then unpivoted into rows.
     """
-    rows = spread(raw.where(F.col("athlete_id").isNotNull()))
+    rows = raw.where(F.col("athlete_id").isNotNull())
     aggs = []
     for c in PARSED_COLUMNS:
         present = F.col(c).isNotNull()
@@ -177,7 +176,7 @@ def _sql_trim(c: str) -> str:
 def _sql_long(c: str) -> str:
     t = _sql_trim(c)
     return (
-        f"CASE WHEN regexp_full_match({t}, '{clean.DECIMAL_PATTERN[1:-1]}') "
+        f"CASE WHEN regexp_full_match({t}, '{clean.DECIMAL_PATTERN[1:-2]}') "
         f"THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,0)) AS BIGINT) END"
     )
 
@@ -185,16 +184,16 @@ def _sql_long(c: str) -> str:
 def _sql_double(c: str) -> str:
     t = _sql_trim(c)
     return (
-        f"CASE WHEN regexp_full_match({t}, '{clean.DECIMAL_PATTERN[1:-1]}') THEN TRY_CAST({t} AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN 'nan'::DOUBLE "
-        f"WHEN regexp_full_match(lower({t}), '[+]?(inf|infinity)') THEN 'inf'::DOUBLE "
-        f"WHEN regexp_full_match(lower({t}), '-(inf|infinity)') THEN '-inf'::DOUBLE END"
+        f"CASE WHEN regexp_full_match({t}, '{clean.DECIMAL_PATTERN[1:-2]}') THEN TRY_CAST({t} AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), 'nan') THEN 'nan'::DOUBLE "
+        f"WHEN regexp_full_match(lower({t}), '[+]?inf') THEN 'inf'::DOUBLE "
+        f"WHEN regexp_full_match(lower({t}), '-inf') THEN '-inf'::DOUBLE END"
     )
 
 
 def _sql_date(c: str) -> str:
     t = _sql_trim(c)
-    return f"CASE WHEN regexp_full_match({t}, '{clean.ISO_DATE_PATTERN[1:-1]}') THEN TRY_CAST({t} AS DATE) END"
+    return f"CASE WHEN regexp_full_match({t}, '{clean.ISO_DATE_PATTERN[1:-2]}') THEN TRY_CAST({t} AS DATE) END"
 
 
 def _sql_column(c: str, variant: str) -> str:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from podium.functions.keys import host_label, label_year, medal_difference
 from podium.functions.ordering import asc, desc, order_spec
 from podium.functions.text import name_matches
-from podium.operators.joins import maybe_broadcast
 from podium.plans.star import Star
 
 NO_MEDAL = "No Medal"
@@ -93,7 +92,7 @@ def _sport_athletes(star: Star) -> DataFrame:
         .distinct()
     )
     sports = star.dim_sport.select("sport_sk", "sport").distinct()
-    return pairs.join(maybe_broadcast(sports), "sport_sk").select("sport", "athlete_sk")
+    return pairs.join(sports, "sport_sk").select("sport", "athlete_sk")
 
 
 def top_sports(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
@@ -117,7 +116,7 @@ def approx_sport_athletes(star: Star, rsd: float = 0.01) -> DataFrame:
     )
     sports = star.dim_sport.select("sport_sk", "sport").distinct()
     return (
-        per_key.join(maybe_broadcast(sports), "sport_sk")
+        per_key.join(sports, "sport_sk")
         .groupBy("sport")
         .agg(F.max("_approx").cast("double").alias("approx_athletes"))
     )
@@ -175,15 +174,16 @@ def country_athletes(star: Star, country_name: str) -> DataFrame:
     countries = star.dim_country.where(F.col("country_name") == F.lit(country_name)).select("country_sk").distinct()
     athletes = (
         star.fact_event_performance.where(F.col("athlete_sk").isNotNull())
-        .join(maybe_broadcast(countries), "country_sk", "left_semi")
+        .join(countries, "country_sk", "left_semi")
         .select("athlete_sk")
         .distinct()
     )
-    # The athlete set is derived, not stored: adaptive execution sizes it at run time.
     profiles = star.dim_athlete.join(athletes, "athlete_sk", "left_semi")
-    careers = star.fact_athlete_performance.select(
-        "athlete_sk", "total_medals_won", "gold_medals", "total_olympics_attended"
-    ).distinct()
+    careers = (
+        star.fact_athlete_performance.join(athletes, "athlete_sk", "left_semi")
+        .select("athlete_sk", "total_medals_won", "gold_medals", "total_olympics_attended")
+        .distinct()
+    )
     rows = profiles.join(careers, "athlete_sk").select(*COUNTRY_ATHLETE_COLUMNS).distinct()
     return rows.orderBy(
         *order_spec(COUNTRY_ATHLETE_COLUMNS, descending=["total_medals_won"], leading=["total_medals_won"])
@@ -223,11 +223,11 @@ def athlete_search(star: Star, term: str) -> DataFrame:
     profiles = _matching_profiles(star, term).select(
         "athlete_sk", "athlete_name", "gender", "date_of_birth", "is_record_holder"
     )
-    keys = maybe_broadcast(profiles.select("athlete_sk").distinct())
+    keys = profiles.select("athlete_sk").distinct()
     coaches = star.dim_coach.select("coach_sk", "coach_name")
     careers = (
         star.fact_athlete_performance.join(keys, "athlete_sk", "left_semi")
-        .join(maybe_broadcast(coaches), "coach_sk", "left")
+        .join(coaches, "coach_sk", "left")
         .select(
             "athlete_sk",
             "age",
@@ -246,7 +246,7 @@ def athlete_search(star: Star, term: str) -> DataFrame:
         star.fact_event_performance.join(keys, "athlete_sk", "left_semi")
         .select("athlete_sk", "country_sk")
         .distinct()
-        .join(maybe_broadcast(star.dim_country.select("country_sk", "country_name")), "country_sk")
+        .join(star.dim_country.select("country_sk", "country_name"), "country_sk")
         .select("athlete_sk", "country_name")
         .distinct()
     )
@@ -274,13 +274,13 @@ ATHLETE_EVENT_COLUMNS = ("year", "host_city", "sport", "event", "medal", "result
 
 def athlete_events(star: Star, term: str) -> DataFrame:
     """Every event result of athletes whose name matches ``term``, newest games first."""
-    athletes = maybe_broadcast(_matching_profiles(star, term).select("athlete_sk"))
+    athletes = _matching_profiles(star, term).select("athlete_sk")
     f = star.fact_event_performance.join(athletes, "athlete_sk")
     rows = (
-        f.join(maybe_broadcast(star.dim_host.select("host_sk", "year", "host_city")), "host_sk")
-        .join(maybe_broadcast(star.dim_sport.select("sport_sk", "sport", "result_unit")), "sport_sk")
-        .join(maybe_broadcast(star.dim_event.select("event_sk", "event")), "event_sk")
-        .join(maybe_broadcast(star.dim_medals.select("medal_sk", "medal")), "medal_sk")
+        f.join(star.dim_host.select("host_sk", "year", "host_city"), "host_sk")
+        .join(star.dim_sport.select("sport_sk", "sport", "result_unit"), "sport_sk")
+        .join(star.dim_event.select("event_sk", "event"), "event_sk")
+        .join(star.dim_medals.select("medal_sk", "medal"), "medal_sk")
         .select(*ATHLETE_EVENT_COLUMNS)
     )
     return rows.orderBy(*order_spec(ATHLETE_EVENT_COLUMNS, descending=["year"], leading=["year"]))
@@ -299,31 +299,19 @@ TOP_ATHLETE_COLUMNS = (
 def top_athletes(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
     """The ten athlete-fact rows with the most copied career medals.
 
-    The order is led by the fact's own total, and every fact row with a known
-    athlete key yields at least one output row.  So the k-th largest total
-    among those rows bounds the answer: only fact rows at or above it (NULL
-    counts as largest) are joined to the athlete dimension.  Finding the bound
-    is a distributed top-k that returns k numbers.
+    The sort with its limit keeps k rows per task, so nothing is sorted in full.
     """
-    f = star.fact_athlete_performance.select(
-        "athlete_sk",
-        F.col("total_medals_won").alias("total_medals"),
-        "gold_medals",
-        "silver_medals",
-        "bronze_medals",
-        "total_olympics_attended",
-    )
-    known = f.join(maybe_broadcast(star.dim_athlete.select("athlete_sk").distinct()), "athlete_sk", "left_semi")
-    top_totals = [r["total_medals"] for r in known.select("total_medals").orderBy(desc("total_medals")).limit(k).collect()]
-    candidates = known
-    if len(top_totals) == k:
-        bound = top_totals[-1]
-        if bound is None:
-            candidates = known.where(F.col("total_medals").isNull())
-        else:
-            candidates = known.where(F.col("total_medals").isNull() | (F.col("total_medals") >= F.lit(bound)))
-    rows = candidates.join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk").select(
-        *TOP_ATHLETE_COLUMNS
+    rows = (
+        star.fact_athlete_performance.select(
+            "athlete_sk",
+            F.col("total_medals_won").alias("total_medals"),
+            "gold_medals",
+            "silver_medals",
+            "bronze_medals",
+            "total_olympics_attended",
+        )
+        .join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk")
+        .select(*TOP_ATHLETE_COLUMNS)
     )
     return rows.orderBy(*order_spec(TOP_ATHLETE_COLUMNS, descending=["total_medals"], leading=["total_medals"])).limit(k)
 
@@ -367,13 +355,8 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
     ``sport`` and ``year`` filter when given; the year filter ignores the
     city, so two games in one year both match.  Medals sort as text.
 
-    The order is led by the year, so only the newest years holding at least
-    ``limit`` result rows can reach the output.  Fact rows are first joined
-    to the small dimensions and counted per year (one row per games year);
-    only the rows of the years needed go on to meet the athlete dimension and
-    the final sort.  Every fact row with an athlete key has a profile in the
-    athlete dimension (the fact is built from it), so each counted row yields
-    at least one output row and the bound is safe.
+    Every join runs once, medals first since they remove most rows.  The sort
+    with its limit keeps at most ``limit`` rows per task.
     """
     medals = star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal")
     sports = star.dim_sport.select("sport_sk", "sport", "games_type", "result_unit")
@@ -382,28 +365,12 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
     hosts = star.dim_host.select("host_sk", "year", "host_city")
     if year is not None:
         hosts = hosts.where(F.col("year") == F.lit(int(year)))
-    events = star.dim_event.select("event_sk", "event", "team_or_individual")
-    countries = star.dim_country.select("country_sk", "country_name")
-
-    def with_small_dimensions(hosts_kept: DataFrame) -> DataFrame:
-        return (
-            star.fact_event_performance.where(F.col("athlete_sk").isNotNull())
-            .join(F.broadcast(medals), "medal_sk")
-            .join(maybe_broadcast(sports), "sport_sk")
-            .join(maybe_broadcast(hosts_kept), "host_sk")
-            .join(maybe_broadcast(events), "event_sk")
-            .join(maybe_broadcast(countries), "country_sk")
-        )
-
-    per_year = with_small_dimensions(hosts).groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
-    needed, running = [], 0
-    for r in per_year.orderBy(desc("year")).collect():  # at most one row per games year
-        needed.append(r["year"])
-        running += r["_n"]
-        if running >= limit:
-            break
     rows = (
-        with_small_dimensions(hosts.where(F.col("year").isin(needed)))
+        star.fact_event_performance.join(medals, "medal_sk")
+        .join(sports, "sport_sk")
+        .join(hosts, "host_sk")
+        .join(star.dim_event.select("event_sk", "event", "team_or_individual"), "event_sk")
+        .join(star.dim_country.select("country_sk", "country_name"), "country_sk")
         .join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk")
         .select(*EVENT_RESULT_COLUMNS)
     )
@@ -427,8 +394,8 @@ def sport_summary(star: Star) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     rows = (
-        reduced.join(maybe_broadcast(star.dim_sport.select("sport_sk", "sport", "games_type")), "sport_sk")
-        .join(maybe_broadcast(star.dim_event.select("event_sk")), "event_sk")
+        reduced.join(star.dim_sport.select("sport_sk", "sport", "games_type"), "sport_sk")
+        .join(star.dim_event.select("event_sk"), "event_sk")
         .join(F.broadcast(star.dim_medals.select("medal_sk", "medal")), "medal_sk")
     )
     out = rows.groupBy("sport", "games_type").agg(

@@ -52,23 +52,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/podium-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
-def spread(df):
-    """Spreads a table that arrives in fewer splits than the session has cores.
-
-    A small table stored as one file with one row group is read by a single
-    task; per-row parsing then runs on one core.  Such input is redistributed
-    round-robin before the parsing.  Input already split at least as finely as
-    the cluster's parallelism (any table of real size) is returned unchanged,
-    so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def materialize(df, purpose: str):
     """Writes ``df`` once under the shared checkpoint folder and returns the written copy.
 

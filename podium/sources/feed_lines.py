@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from podium.functions.ordering import asc
 from podium.operators.numbering import number_rows
-from podium.session import materialize, spread
+from podium.session import materialize
 from podium.sources.feed import FEED_COLUMNS, MAX_VALUE_LENGTH, missing_to_null
 
-# One field after its separating comma: a quoted run (doubled quotes allowed)
-# or an unquoted run without commas.  The line is prefixed with a comma, so
-# every field, the first and empty ones included, has one and every match is
-# non-empty; the scan is a single left-to-right pass.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after its separating comma: runs without commas or quotes, and quoted
+# runs in which commas count as text.  The line is prefixed with a comma, so every
+# field, the first and empty ones included, has one and every match is non-empty.
+# Possessive repeats never go back, so a field may have any length.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"?)*+)'
+# The opening quoted part of a field (doubled quotes allowed) and what follows it.
+QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?([\s\S]*+)'
 
 TOO_MANY_FIELDS = "too_many_fields"
 VALUE_TOO_LONG = "value_too_long"
@@ -40,16 +42,16 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.replace(F.regexp_extract(f, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        rest = F.regexp_extract(f, QUOTED_PATTERN, 2)
+        return F.when(f.startswith('"'), F.concat(inner, rest)).otherwise(f)
 
     return F.transform(raw, unquote)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Lines with their field arrays: ``file_name, line_no, line, fields``."""
-    return spread(lines).select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields"))
+    return lines.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields"))
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
@@ -95,11 +97,13 @@ def feed_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
     A column the header lacks, or a missing trailing field, is NULL; a
     missing-value token becomes NULL; other text is kept exactly.  Returns the
-    30 feed columns plus ``file_name``.
+    30 feed columns plus ``file_name``, and ``loaded_at`` if ``files`` has it.
     """
     files = files if files is not None else file_summaries(lines)
+    extra = ["loaded_at"] if "loaded_at" in files.columns else []
     positions = files.where("accepted").select(
         "file_name",
+        *extra,
         *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_pos_{c}") for c in FEED_COLUMNS],
     )
     data = parsed_lines(lines.where(F.col("line_no") > 1))
@@ -110,7 +114,7 @@ def feed_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         return missing_to_null(value).alias(c)
 
-    return bound.select(*[field(c) for c in FEED_COLUMNS], "file_name")
+    return bound.select(*[field(c) for c in FEED_COLUMNS], "file_name", *extra)
 
 
 def load_times(files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -137,7 +141,7 @@ def load_plan(lines: DataFrame, loaded_at: dt.datetime) -> tuple[DataFrame, Data
     """
     files = materialize(file_summaries(lines), "feed-files")
     times = load_times(files, loaded_at)
-    rows = feed_rows(lines, files).join(times, "file_name", "inner").select(*FEED_COLUMNS, "loaded_at")
+    rows = feed_rows(lines, files.join(times, "file_name")).select(*FEED_COLUMNS, "loaded_at")
     return rows, times
 
 

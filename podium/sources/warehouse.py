@@ -35,7 +35,7 @@ COMMIT_SCHEMA = T.StructType(
 
 
 def new_version_id() -> str:
-    """A version name that sorts by creation time and is unique across writers."""
+    """A name for a version's folder that is unique across writers."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -59,15 +59,16 @@ class Warehouse:
             commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path(layer, name))
         except AnalysisException:
             return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        newest = commits.agg(F.max(F.struct("committed_at", "version")).alias("v")).first()["v"]
+        return None if newest is None else newest["version"]
 
     def replace(self, layer: str, name: str, df: DataFrame, row_count: int | None = None) -> DataFrame:
         """Stores ``df`` as the new contents of a table and returns the stored table.
 
         The data goes to a fresh version folder first; only after that write
         succeeds is the version committed.  A failure at any point before the
-        commit leaves the previous version as the table's contents.
+        commit leaves the previous version as the table's contents.  The build that
+        is committed last is the one readers see, whichever began first.
         """
         version = new_version_id()
         df.write.mode("errorifexists").parquet(f"{self.table_path(layer, name)}/v={version}")

@@ -11,13 +11,14 @@ input file is processed twice.  Sinks are exactly-once:
   its own partition with dynamic overwrite, so a micro-batch replayed after a
   failure replaces its own earlier output instead of adding to it.
 
-A delivered file's lines must arrive in one landed file of the lines table, so
-each file name is seen whole in one micro-batch.
+The partition is named by the stream's own id and the batch number, so a stream that
+starts anew with another checkpoint adds to what earlier ones stored and consults it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,25 +58,33 @@ def _run(writer, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes ``df`` as micro-batch ``batch_id``'s partition, replacing an earlier attempt."""
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that repeats only when the same stream replays it."""
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"{stream}-{batch_id}"
+
+
+def _overwrite_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Writes ``df`` as one micro-batch's partition, replacing an earlier attempt."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.partitionBy(BATCH_COLUMN).mode(
+        df.withColumn(BATCH_COLUMN, F.lit(batch)).write.partitionBy(BATCH_COLUMN).mode(
             "overwrite"
         ).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def _earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id`` (empty before the first write)."""
-    full = schema.add(T.StructField(BATCH_COLUMN, T.LongType(), True))
+def _other_batches(spark: SparkSession, path: str, schema: T.StructType, batch: str) -> DataFrame:
+    """Rows stored by any other micro-batch (empty before the first write)."""
+    full = T.StructType([*schema, T.StructField(BATCH_COLUMN, T.StringType(), True)])
     try:
-        return spark.read.schema(full).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
-    except AnalysisException:
+        return spark.read.schema(full).parquet(path).where(F.col(BATCH_COLUMN) != batch)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -161,27 +170,39 @@ def start_load_once_ingest(
     """Loads each delivered file name at most once, across reruns and restarts.
 
     The ledger of loaded names is a table written beside the raw rows, one
-    partition per micro-batch; a file name found in the ledger of an earlier
-    micro-batch is skipped, and a replayed micro-batch overwrites its own
-    partitions.
+    partition per micro-batch; a file name that another micro-batch has entered is
+    skipped, and a replayed micro-batch overwrites its own partitions.
+
+    A file must arrive whole.  One whose first lines are missing, or that leaves a
+    gap, is held back without an entry.  If lines arrive that a loaded file did not
+    have, the stream stops with an error, since part of that file is missing.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     lines = read_stream(spark, lines_path, LINES_SCHEMA, max_files_per_trigger)
-    ledger_schema = T.StructType([T.StructField("file_name", T.StringType(), True)])
+    ledger_schema = T.StructType(
+        [T.StructField("file_name", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        seen = _earlier_batches(spark, ledger_path, ledger_schema, batch_id).select("file_name")
-        fresh = batch.join(seen, "file_name", "left_anti")
-        rows = raw_rows_from_lines(fresh, clock())
-        _overwrite_batch(rows, raw_path, batch_id)
-        _overwrite_batch(fresh.select("file_name").distinct(), ledger_path, batch_id)
+        name = _batch_name(spark, checkpoint, batch_id)
+        seen = _other_batches(spark, ledger_path, ledger_schema, name).select("file_name", "lines")
+        files = batch.groupBy("file_name").agg(
+            F.max("line_no").alias("last"), F.count_distinct("line_no").alias("present")
+        )
+        longer = files.join(seen, "file_name").where("last > lines").select("file_name").first()
+        if longer is not None:
+            raise ValueError(f"{longer[0]} was loaded before all of its lines had arrived")
+        whole = files.where("last = present").join(seen, "file_name", "left_anti")
+        fresh = batch.join(whole.select("file_name"), "file_name", "left_semi")
+        _overwrite_batch(raw_rows_from_lines(fresh, clock()), raw_path, name)
+        _overwrite_batch(whole.select("file_name", F.col("last").alias("lines")), ledger_path, name)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _run(writer, once)
 
 
 def read_ingested_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    full = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+    full = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
     return spark.read.schema(full).parquet(raw_path).select(*FEED_COLUMNS, "loaded_at")
 
 
@@ -212,14 +233,15 @@ def start_dim_athlete_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         profiles = stage(batch).select(*PROFILE_COLUMNS).distinct()
-        existing = _earlier_batches(spark, dim_path, dim_schema, batch_id).select(*PROFILE_COLUMNS)
+        name = _batch_name(spark, checkpoint, batch_id)
+        existing = _other_batches(spark, dim_path, dim_schema, name).select(*PROFILE_COLUMNS)
         cond = None
         for c in PROFILE_COLUMNS:
             e = profiles[c].eqNullSafe(existing[c])
             cond = e if cond is None else cond & e
         new = profiles.join(existing, cond, "left_anti")
-        _overwrite_batch(new.select(md5_key("athlete_id").alias("athlete_sk"), *PROFILE_COLUMNS), dim_path, batch_id)
-        _overwrite_batch(batch.select("loaded_at").distinct(), loads_path, batch_id)
+        _overwrite_batch(new.select(md5_key("athlete_id").alias("athlete_sk"), *PROFILE_COLUMNS), dim_path, name)
+        _overwrite_batch(batch.select("loaded_at").distinct(), loads_path, name)
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, once)
@@ -232,7 +254,7 @@ def read_upserted_dim(spark: SparkSession, dim_path: str) -> DataFrame:
             T.StructField(c, T.DateType() if c == "date_of_birth" else T.StringType(), True)
             for c in PROFILE_COLUMNS
         ]
-        + [T.StructField(BATCH_COLUMN, T.LongType(), True)]
+        + [T.StructField(BATCH_COLUMN, T.StringType(), True)]
     )
     return spark.read.schema(full).parquet(dim_path).select("athlete_sk", *PROFILE_COLUMNS)
 

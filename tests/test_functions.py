@@ -22,7 +22,7 @@ def test_parse_long(spark):
 
 
 def test_parse_double(spark):
-    got = _one(spark, ["53.1", "1e2", "1d", "1f", "175,5", "nan", "-inf", "Infinity", " 2.5 ", "-", None], clean.parse_double)
+    got = _one(spark, ["53.1", "1e2", "1d", "1f", "175,5", "nan", "-inf", "inf", " 2.5 ", "-", None], clean.parse_double)
     assert got[:2] == [53.1, 100.0] and got[2:5] == [None, None, None]
     assert math.isnan(got[5]) and got[6] == -math.inf and got[7] == math.inf
     assert got[8:] == [2.5, None, None]
