@@ -150,7 +150,8 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS)
             inner = table.diagonal()
             cells += _entropy(inner + after + before + itself) + _entropy(inner)
             cells -= _entropy(inner + after) + _entropy(inner + before)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # The other classes' bigrams with the item count wherever it goes.
+            rows, columns = table.sum(axis=1) + before, table.sum(axis=0) + after
             sums = _entropy(rows + after.sum() + itself) - _entropy(rows)
             sums += _entropy(columns + before.sum() + itself) - _entropy(columns)
             gain = (cells - sums)[:-1]

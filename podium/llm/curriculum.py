@@ -172,13 +172,17 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def training_documents(docs: DataFrame) -> DataFrame:
     """The mixed documents in training order, each repeated as often as the mix takes it.
 
-    A document taken in part appears whole if at least half of it is taken.
+    A document taken in part appears whole if at least half of it is taken.  Rows that
+    share an id take the same places.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     places = (
         mix_documents(docs)
         .where("taken > 0")
-        .select(F.col("doc_id").alias("_id"), F.explode(F.slice("positions", F.lit(1), copies)).alias("_position"))
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.max(F.slice("positions", F.lit(1), copies)).alias("positions"))
+        .select("id", F.explode("positions").alias("position"))
     )
-    placed = docs.join(places, F.col("doc_id") == F.col("_id")).orderBy("_position", "_id")
-    return placed.select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    placed = rows.join(places, F.col("row.doc_id").eqNullSafe(F.col("id"))).orderBy("position", "id")
+    return placed.select("row.*")

@@ -13,8 +13,7 @@ where a repetition begins or ends, so the work is split:
    Sadakane's refinement) with common prefix lengths (Kasai), which show exactly which
    windows repeat.
 4. Anchors shared by very many different stretches are spread over several shards.
-   Windows that a shard has found no partner for are then looked up among the sorted
-   window digests of the other shards by binary search.
+   Digests of their windows are then joined across the shards.
 
 Defined results for unusual rows: a null text is empty; texts under 400 bytes keep
 everything; repeated rows are copies of each other, so long ones lose everything; an
@@ -229,8 +228,7 @@ def _in_shards(pieces: DataFrame, shards: int) -> DataFrame:
 def _across_shards(pieces: DataFrame) -> DataFrame:
     """Byte ranges that repeat in another shard, for stretches whose anchor has several.
 
-    The windows' digests are range-partitioned and sorted, and a digest found twice is
-    a repeated window.
+    A window whose digest occurs twice is a repeated one.
     """
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
