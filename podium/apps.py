@@ -33,6 +33,7 @@ from podium.sources.warehouse import Warehouse
 # name and a name fragment with an apostrophe, which must be matched as text.
 DEFAULT_COUNTRY = "Valdoria"
 DEFAULT_SEARCH_TERM = "o'"
+DEFAULT_SPORT, DEFAULT_YEAR = "Curling", 1932
 
 _BUILT: dict[tuple, tuple[list, Star]] = {}
 _LOCK = threading.Lock()
@@ -163,6 +164,7 @@ sport_list = _q(analytics.sport_list)
 host_list = _q(analytics.host_list)
 host_labels = _q(analytics.host_labels)
 event_results = _q(analytics.event_results)
+event_results_filtered = _q(analytics.event_results_filtered, DEFAULT_SPORT, DEFAULT_YEAR)
 sport_summary = _q(analytics.sport_summary)
 
 

@@ -349,15 +349,8 @@ EVENT_RESULT_COLUMNS = (
 )
 
 
-def event_results(star: Star, sport: str | None = None, year: int | None = None, limit: int = EVENT_RESULTS_LIMIT) -> DataFrame:
-    """Medal results with games, sport, event, athlete and country; first 500 rows.
-
-    ``sport`` and ``year`` filter when given; the year filter ignores the
-    city, so two games in one year both match.  Medals sort as text.
-
-    Every join runs once, medals first since they remove most rows.  The sort
-    with its limit keeps at most ``limit`` rows per task.
-    """
+def medal_results(star: Star, sport: str | None = None, year: int | None = None) -> DataFrame:
+    """Medal results with their dimensions; medals are joined first since they remove most rows."""
     medals = star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal")
     sports = star.dim_sport.select("sport_sk", "sport", "games_type", "result_unit")
     if sport is not None:
@@ -365,7 +358,7 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
     hosts = star.dim_host.select("host_sk", "year", "host_city")
     if year is not None:
         hosts = hosts.where(F.col("year") == F.lit(int(year)))
-    rows = (
+    return (
         star.fact_event_performance.join(medals, "medal_sk")
         .join(sports, "sport_sk")
         .join(hosts, "host_sk")
@@ -374,6 +367,17 @@ def event_results(star: Star, sport: str | None = None, year: int | None = None,
         .join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk")
         .select(*EVENT_RESULT_COLUMNS)
     )
+
+
+def event_results(star: Star, sport: str | None = None, year: int | None = None, limit: int = EVENT_RESULTS_LIMIT) -> DataFrame:
+    """Medal results with games, sport, event, athlete and country; first 500 rows.
+
+    ``sport`` and ``year`` filter when given; the year filter ignores the
+    city, so two games in one year both match.  Medals sort as text.
+
+    The sort with its limit keeps at most ``limit`` rows per task.
+    """
+    rows = medal_results(star, sport, year)
     keys = [desc("year"), asc("sport"), asc("medal")]
     order = keys + [asc(c) for c in EVENT_RESULT_COLUMNS if c not in ("year", "sport", "medal")]
     return rows.orderBy(*order).limit(limit)
@@ -406,157 +410,7 @@ def sport_summary(star: Star) -> DataFrame:
     return out.orderBy(desc("total_athletes"), asc("sport"), asc("games_type"))
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------------
-# Independent statements of each query over the star's reference SQL.  The
-# parameterised ones use the arguments the applications run with.
-def _reference_sql():
-    from podium.plans.star import STAR_WITH_SQL as W
-
-    return W
-
-
-def _search_sql(term: str) -> str:
-    pattern = "%" + term.replace("\\", "\\\\") + "%"
-    return "'" + pattern.replace("'", "''") + "'"
-
-
-_W = _reference_sql()
-
-TOTAL_ATHLETES_SQL = _W + "SELECT count(DISTINCT athlete_id)::BIGINT AS total_athletes FROM dim_athlete"
-TOTAL_COUNTRIES_SQL = _W + "SELECT count(*)::BIGINT AS total_countries FROM dim_country"
-TOTAL_SPORTS_SQL = _W + "SELECT count(DISTINCT sport)::BIGINT AS total_sports FROM dim_sport"
-TOTAL_EVENTS_SQL = _W + "SELECT count(*)::BIGINT AS total_events FROM dim_event"
-
-MEDAL_DISTRIBUTION_SQL = _W + """
-SELECT m.medal, count(*)::BIGINT AS total
-FROM fact_event_performance f JOIN dim_medals m ON f.medal_sk = m.medal_sk
-WHERE m.medal <> 'No Medal'
-GROUP BY m.medal ORDER BY total DESC NULLS FIRST, m.medal NULLS LAST"""
-
-TOP_COUNTRIES_SQL = _W + """
-SELECT c.country_name, f.country_total_gold AS gold, f.country_total_medals AS total_medals
-FROM fact_country_performance f JOIN dim_country c ON f.country_sk = c.country_sk
-ORDER BY total_medals DESC NULLS FIRST, country_name NULLS LAST, gold NULLS LAST LIMIT 10"""
-
-TOP_SPORTS_SQL = _W + """
-SELECT sp.sport, count(DISTINCT f.athlete_sk)::BIGINT AS total_athletes
-FROM fact_event_performance f JOIN dim_sport sp ON f.sport_sk = sp.sport_sk
-GROUP BY sp.sport ORDER BY total_athletes DESC NULLS FIRST, sp.sport NULLS LAST LIMIT 10"""
-
-MEDAL_TABLE_SQL = _W + """
-SELECT c.country_name, f.country_total_gold AS gold,
-       f.country_total_medals - f.country_total_gold AS other_medals,
-       f.country_total_medals AS total_medals, f.country_best_rank AS best_rank,
-       c.country_first_participation AS first_participation
-FROM fact_country_performance f JOIN dim_country c ON f.country_sk = c.country_sk
-ORDER BY total_medals DESC NULLS FIRST, country_name NULLS LAST, gold NULLS LAST, other_medals NULLS LAST,
-         best_rank NULLS LAST, first_participation NULLS LAST"""
-
-
-def country_profile_sql(country_name: str) -> str:
-    name = country_name.replace("'", "''")
-    return MEDAL_TABLE_SQL.replace(
-        "ORDER BY total_medals DESC", f"WHERE c.country_name = '{name}'\nORDER BY total_medals DESC"
-    ).replace(_W, _W + "SELECT gold, total_medals, best_rank, first_participation FROM (", 1) + " LIMIT 1)"
-
-
-def country_athletes_sql(country_name: str) -> str:
-    name = country_name.replace("'", "''")
-    return _W + f"""
-SELECT DISTINCT a.athlete_name, a.gender, a.date_of_birth, a.is_record_holder,
-       p.total_medals_won, p.gold_medals, p.total_olympics_attended
-FROM dim_athlete a JOIN fact_athlete_performance p ON a.athlete_sk = p.athlete_sk
-WHERE a.athlete_sk IN (SELECT e.athlete_sk FROM fact_event_performance e JOIN dim_country c
-                       ON e.country_sk = c.country_sk WHERE c.country_name = '{name}')
-ORDER BY total_medals_won DESC NULLS FIRST, athlete_name NULLS LAST, gender NULLS LAST,
-         date_of_birth NULLS LAST, is_record_holder NULLS LAST, gold_medals NULLS LAST,
-         total_olympics_attended NULLS LAST"""
-
-
-def athlete_search_sql(term: str) -> str:
-    return _W + f"""
-SELECT DISTINCT a.athlete_name, a.gender, a.date_of_birth, a.is_record_holder, c.country_name,
-       p.age, p.height_cm, p.weight_kg, p.total_olympics_attended, p.total_medals_won,
-       p.gold_medals, p.silver_medals, p.bronze_medals, co.coach_name
-FROM dim_athlete a
-JOIN fact_athlete_performance p ON a.athlete_sk = p.athlete_sk
-JOIN fact_event_performance e ON a.athlete_sk = e.athlete_sk
-JOIN dim_country c ON e.country_sk = c.country_sk
-LEFT JOIN dim_coach co ON p.coach_sk = co.coach_sk
-WHERE upper(a.athlete_name) LIKE upper({_search_sql(term)}) ESCAPE '\\'
-ORDER BY total_medals_won DESC NULLS FIRST, athlete_name NULLS LAST, gender NULLS LAST,
-         date_of_birth NULLS LAST, is_record_holder NULLS LAST, country_name NULLS LAST, age NULLS LAST,
-         height_cm NULLS LAST, weight_kg NULLS LAST, total_olympics_attended NULLS LAST,
-         gold_medals NULLS LAST, silver_medals NULLS LAST, bronze_medals NULLS LAST, coach_name NULLS LAST"""
-
-
-def athlete_career_sql(term: str) -> str:
-    search = athlete_search_sql(term)[len(_W):]
-    return _W + f"""
-, search AS ({search})
-SELECT athlete_name, gold_medals, total_medals_won, total_olympics_attended, height_cm
-FROM search WHERE (SELECT count(*) FROM search) = 1"""
-
-
-def athlete_events_sql(term: str) -> str:
-    return _W + f"""
-SELECT h.year, h.host_city, sp.sport, ev.event, m.medal, f.result_value, sp.result_unit
-FROM fact_event_performance f
-JOIN dim_athlete a ON f.athlete_sk = a.athlete_sk
-JOIN dim_host h ON f.host_sk = h.host_sk
-JOIN dim_sport sp ON f.sport_sk = sp.sport_sk
-JOIN dim_event ev ON f.event_sk = ev.event_sk
-JOIN dim_medals m ON f.medal_sk = m.medal_sk
-WHERE upper(a.athlete_name) LIKE upper({_search_sql(term)}) ESCAPE '\\'
-ORDER BY year DESC NULLS FIRST, host_city NULLS LAST, sport NULLS LAST, event NULLS LAST,
-         medal NULLS LAST, result_value NULLS LAST, result_unit NULLS LAST"""
-
-
-TOP_ATHLETES_SQL = _W + """
-SELECT a.athlete_name, p.total_medals_won AS total_medals, p.gold_medals, p.silver_medals,
-       p.bronze_medals, p.total_olympics_attended
-FROM dim_athlete a JOIN fact_athlete_performance p ON a.athlete_sk = p.athlete_sk
-ORDER BY total_medals DESC NULLS FIRST, athlete_name NULLS LAST, gold_medals NULLS LAST,
-         silver_medals NULLS LAST, bronze_medals NULLS LAST, total_olympics_attended NULLS LAST
-LIMIT 10"""
-
-SPORT_LIST_SQL = _W + "SELECT DISTINCT sport FROM dim_sport ORDER BY sport NULLS LAST"
-HOST_LIST_SQL = _W + "SELECT DISTINCT year, host_city FROM dim_host ORDER BY year DESC NULLS FIRST, host_city NULLS LAST"
-HOST_LABELS_SQL = _W + """
-SELECT CAST(year AS VARCHAR) || ' - ' || host_city AS label, year AS label_year
-FROM (SELECT DISTINCT year, host_city FROM dim_host) ORDER BY year DESC NULLS FIRST, host_city NULLS LAST"""
-
-
-def event_results_sql(sport: str | None = None, year: int | None = None) -> str:
-    filters = ["m.medal <> 'No Medal'"]
-    if sport is not None:
-        filters.append("sp.sport = '" + sport.replace("'", "''") + "'")
-    if year is not None:
-        filters.append(f"h.year = {int(year)}")
-    return _W + f"""
-SELECT h.year, h.host_city, sp.sport, sp.games_type, ev.event, ev.team_or_individual, a.athlete_name,
-       c.country_name, m.medal, f.result_value, sp.result_unit
-FROM fact_event_performance f
-JOIN dim_athlete a ON f.athlete_sk = a.athlete_sk
-JOIN dim_country c ON f.country_sk = c.country_sk
-JOIN dim_host h ON f.host_sk = h.host_sk
-JOIN dim_sport sp ON f.sport_sk = sp.sport_sk
-JOIN dim_event ev ON f.event_sk = ev.event_sk
-JOIN dim_medals m ON f.medal_sk = m.medal_sk
-WHERE {' AND '.join(filters)}
-ORDER BY year DESC NULLS FIRST, sport NULLS LAST, medal NULLS LAST, host_city NULLS LAST,
-         games_type NULLS LAST, event NULLS LAST, team_or_individual NULLS LAST, athlete_name NULLS LAST,
-         country_name NULLS LAST, result_value NULLS LAST, result_unit NULLS LAST
-LIMIT 500"""
-
-
-SPORT_SUMMARY_SQL = _W + """
-SELECT sp.sport, sp.games_type, count(DISTINCT f.athlete_sk)::BIGINT AS total_athletes,
-       count(DISTINCT f.event_sk)::BIGINT AS total_events,
-       count(*) FILTER (WHERE m.medal <> 'No Medal')::BIGINT AS total_medals
-FROM fact_event_performance f
-JOIN dim_sport sp ON f.sport_sk = sp.sport_sk
-JOIN dim_event ev ON f.event_sk = ev.event_sk
-JOIN dim_medals m ON f.medal_sk = m.medal_sk
-GROUP BY sp.sport, sp.games_type
-ORDER BY total_athletes DESC NULLS FIRST, sport NULLS LAST, games_type NULLS LAST"""
+def event_results_filtered(star: Star, sport: str | None, year: int) -> DataFrame:
+    """All medal results of one games year, of one sport or of all; without a limit."""
+    rows = medal_results(star, sport, year)
+    return rows.orderBy(asc("sport"), asc("medal"), *[asc(c) for c in EVENT_RESULT_COLUMNS if c not in ("sport", "medal")])

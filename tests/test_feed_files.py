@@ -84,3 +84,11 @@ def test_second_ingest_appends_again(spark):
     first = jobs.ingest_feed_lines(wh, lines, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)).count()
     jobs.ingest_feed_lines(wh, lines, dt.datetime(2030, 1, 2, tzinfo=dt.timezone.utc))
     assert jobs.read_raw(wh).count() == 2 * first
+
+
+def test_quotes_inside_fields_and_long_fields(spark):
+    # Made-up lines: text after a closing quote, commas in a quoted part, a very long quoted field.
+    long = "x,y" * 40_000
+    samples = {'"abc"def,g': ["abcdef", "g"], 'a"b,c"d,e': ['a"b,c"d', "e"], f'1,"{long}",2': ["1", long, "2"]}
+    df = spark.createDataFrame([(s,) for s in samples], "line string")
+    assert {r[0]: r[1] for r in df.select("line", split_fields(F.col("line"))).collect()} == samples

@@ -60,3 +60,9 @@ def test_name_search_wildcards_and_quotes(spark):
     assert matches("a%z") == ["Ana_Ruiz"]
     assert matches("\\s") == ["back\\slash"]
     assert matches("nn") == ["Anna"]
+
+
+def test_only_whole_texts_are_numbers(spark):
+    values = ["23\n", "23\r", "infinity", "+nan", "1e-30000000", "0.5", "-0.49"]
+    assert _one(spark, values, clean.parse_long) == [None, None, None, None, 0, 1, 0]
+    assert _one(spark, values, clean.parse_double)[:4] == [None] * 4

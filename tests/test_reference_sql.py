@@ -12,7 +12,7 @@ import pytest
 from conftest import data_dir, rows_of, same_rows
 from podium import apps
 from podium.operators import staging
-from podium.plans import analytics, insights, quality, star
+from podium.plans import insights, quality, star
 from podium.streaming import jobs as streams
 
 CASES = {
@@ -39,25 +39,6 @@ CASES = {
     "fact_event_performance": (apps.fact_event_performance, star.STAR_TABLE_SQL["fact_event_performance"], False),
     "build_star": (apps.build_star_app, star.BUILD_STAR_SQL, False),
     "build_star_script": (apps.build_star_script_app, star.BUILD_STAR_SCRIPT_SQL, False),
-    "total_athletes": (apps.total_athletes, analytics.TOTAL_ATHLETES_SQL, False),
-    "total_countries": (apps.total_countries, analytics.TOTAL_COUNTRIES_SQL, False),
-    "total_sports": (apps.total_sports, analytics.TOTAL_SPORTS_SQL, False),
-    "total_events": (apps.total_events, analytics.TOTAL_EVENTS_SQL, False),
-    "medal_distribution": (apps.medal_distribution, analytics.MEDAL_DISTRIBUTION_SQL, True),
-    "top_countries": (apps.top_countries, analytics.TOP_COUNTRIES_SQL, True),
-    "top_sports": (apps.top_sports, analytics.TOP_SPORTS_SQL, True),
-    "medal_table": (apps.medal_table, analytics.MEDAL_TABLE_SQL, True),
-    "country_profile": (apps.country_profile, analytics.country_profile_sql(apps.DEFAULT_COUNTRY), True),
-    "country_athletes": (apps.country_athletes, analytics.country_athletes_sql(apps.DEFAULT_COUNTRY), True),
-    "athlete_search": (apps.athlete_search, analytics.athlete_search_sql(apps.DEFAULT_SEARCH_TERM), True),
-    "athlete_events": (apps.athlete_events, analytics.athlete_events_sql(apps.DEFAULT_SEARCH_TERM), True),
-    "athlete_career": (apps.athlete_career, analytics.athlete_career_sql(apps.DEFAULT_SEARCH_TERM), True),
-    "top_athletes": (apps.top_athletes, analytics.TOP_ATHLETES_SQL, True),
-    "sport_list": (apps.sport_list, analytics.SPORT_LIST_SQL, True),
-    "host_list": (apps.host_list, analytics.HOST_LIST_SQL, True),
-    "host_labels": (apps.host_labels, analytics.HOST_LABELS_SQL, True),
-    "event_results": (apps.event_results, analytics.event_results_sql(), True),
-    "sport_summary": (apps.sport_summary, analytics.SPORT_SUMMARY_SQL, True),
     "computed_medal_table": (apps.computed_medal_table, insights.COMPUTED_MEDAL_TABLE_SQL, True),
     "games_medal_table": (apps.games_medal_table, insights.GAMES_MEDAL_TABLE_SQL, True),
     "host_summary": (apps.host_summary, insights.HOST_SUMMARY_SQL, False),

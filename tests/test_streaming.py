@@ -131,3 +131,25 @@ def test_load_once_ingest_loads_each_file_once(spark):
 
     want = ingest_feed_lines(wh, lines).drop("loaded_at")
     assert same_rows(rows_of(got.collect()), rows_of(want.collect()))
+
+
+def test_load_once_with_a_new_checkpoint_and_a_split_file(spark):
+    # Made-up delivered files of one column.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "file_name string, line_no long, line string"
+
+    def land(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/lines/{name}")
+
+    def run(checkpoint):
+        streams.start_load_once_ingest(
+            spark, f"{root}/lines/*/*.parquet", f"{root}/raw", f"{root}/ledger", f"{root}/{checkpoint}"
+        ).awaitTermination()
+        return streams.read_ingested_raw(spark, f"{root}/raw").count()
+
+    land([("a", 1, "athlete_id"), ("a", 2, "A1"), ("b", 2, "A2")], "first")
+    assert run("one") == 1  # file b lacks its header and waits
+    assert run("two") == 1
+    land([("a", 3, "A3")], "second")
+    with pytest.raises(Exception, match="before all of its lines"):
+        run("two")

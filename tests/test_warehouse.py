@@ -46,3 +46,22 @@ def test_star_over_a_hot_athlete_matches_reference_sql(spark):
         want = rows_of(con.execute(STAR_TABLE_SQL[table]).fetchall())
         got = rows_of(star.table(table).collect())
         assert same_rows(got, want), table
+
+
+def test_the_build_committed_last_is_read(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A slow build names its folder first and is committed after a quick one.
+    names = iter(["b", "a"])
+    monkeypatch.setattr("podium.sources.warehouse.new_version_id", lambda: next(names))
+    wh.replace("analytics", "t", spark.range(3))
+    wh.replace("analytics", "t", spark.range(7))
+    assert wh.read("analytics", "t").count() == 7
+
+
+def test_queries_see_new_source_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = apps.read_results(spark, data_dir("sf0.001")).limit(200)
+    raw.write.parquet(f"{folder}/athlete_results.parquet")
+    before = apps.stg_athlete_events(spark, folder).count()
+    apps.read_results(spark, data_dir("sf0.001")).limit(200).write.mode("append").parquet(f"{folder}/athlete_results.parquet")
+    assert apps.stg_athlete_events(spark, folder).count() == 2 * before
