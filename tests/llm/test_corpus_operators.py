@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from podium.llm import (
@@ -170,6 +171,15 @@ def test_packing(docs, rows, no_docs):
     assert packing.pack(packing.cut_documents(no_docs)).count() == 0
 
 
+def test_tokens_are_those_of_the_vocabulary_file():
+    tokenizer = Tokenizer.from_file(packing.default_ranks_file().replace(".tiktoken", ".json"))
+    tokenizer.encode_special_tokens = True  # a text cannot hold control tokens
+    encoder = packing.load_encoder(packing.default_ranks_file())
+    odd = ["", "a <|endoftext|><|endoftext|> b", "<|endoftext", " " * 5000 + "x", "\n" * 5000, "ab" * 5000, "\x00\x85c\u200b d\ufeff", "e\u0301 \u00bd\u00b2 \u0663", "IT'S don't"]
+    for text in [*odd, *(prose(i, 300) for i in range(5))]:
+        assert encoder.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plans_are_complete_and_tight():
     rng = random.Random(3)
     for size in (7, 20, 64):
