@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import dimensions as dimops
 from podium.operators import staging as stgops
-from podium.plans import analytics, insights, jobs, quality
-from podium.plans.star import Star, build_star, read_star, table_counts
+from podium.plans import analytics, histories, insights, jobs, quality
+from podium.plans.star import ANALYTICS_LAYER, Star, build_star, read_star, table_counts
 from podium.session import apply_recommended_conf, checkpoint_root
 from podium.sources.feed import RAW_SCHEMA
 from podium.sources.feed_lines import audit_feed_files
+from podium.sources.quarantine import ingest_with_quarantine
 from podium.sources.warehouse import Warehouse
 
 # Arguments of the parameterised queries when run as applications: a country
@@ -34,6 +35,7 @@ from podium.sources.warehouse import Warehouse
 DEFAULT_COUNTRY = "Valdoria"
 DEFAULT_SEARCH_TERM = "o'"
 DEFAULT_SPORT, DEFAULT_YEAR = "Curling", 1932
+DEFAULT_ATHLETE_ID = "A000000000"
 
 _BUILT: dict[tuple, tuple[list, Star]] = {}
 _LOCK = threading.Lock()
@@ -190,6 +192,20 @@ athlete_career_span = _s(insights.athlete_career_span)
 athlete_total_mismatch = _s(insights.athlete_total_mismatch)
 country_name_conflicts = _s(insights.country_name_conflicts)
 medal_reconciliation = _s(insights.medal_reconciliation)
+record_progression = _s(histories.record_progression)
+country_medal_history = _s(histories.country_medal_history)
+athlete_id_crosswalk = _s(histories.athlete_id_crosswalk)
+
+
+def athlete_profile_by_id(spark, source_dir, athlete_id=DEFAULT_ATHLETE_ID):
+    """One athlete's profile and career figures by exact id."""
+    return histories.athlete_profile_by_id(_staged(spark, source_dir), athlete_id)
+
+
+def dim_athlete_history(spark, source_dir):
+    """Builds the athlete dimension with validity periods in a new warehouse; returns the stored table."""
+    history = histories.athlete_history(_staged(spark, source_dir))
+    return new_warehouse(spark, "athlete-history").replace(ANALYTICS_LAYER, "dim_athlete_history", history)
 
 
 # ---- raw-layer reports ----------------------------------------------------------------------
@@ -223,6 +239,15 @@ def ingest_feed_files(spark, source_dir):
     return jobs.ingest_feed_lines(warehouse, read_feed_lines(spark, source_dir))
 
 
+def quarantine_ingest(spark, source_dir):
+    """Loads the good lines of the delivered files into a new warehouse; returns every line as judged."""
+    apply_recommended_conf(spark)
+    warehouse = new_warehouse(spark, "quarantine")
+    jobs.create_raw_table(warehouse)
+    lines = read_feed_lines(spark, source_dir)
+    return ingest_with_quarantine(warehouse, lines, quality.utc_now(), jobs.RAW_LAYER, jobs.RAW_TABLE)
+
+
 # ---- monitoring ------------------------------------------------------------------------------
 def quality_report(spark, source_dir):
     """The six data-quality checks over the star built from a source folder."""

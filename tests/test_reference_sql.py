@@ -12,7 +12,7 @@ import pytest
 from conftest import data_dir, rows_of, same_rows
 from podium import apps
 from podium.operators import staging
-from podium.plans import insights, quality, star
+from podium.plans import histories, insights, quality, star
 from podium.streaming import jobs as streams
 
 CASES = {
@@ -45,6 +45,9 @@ CASES = {
     "athlete_career_span": (apps.athlete_career_span, insights.ATHLETE_CAREER_SPAN_SQL, False),
     "athlete_total_mismatch": (apps.athlete_total_mismatch, insights.ATHLETE_TOTAL_MISMATCH_SQL, False),
     "country_name_conflicts": (apps.country_name_conflicts, insights.COUNTRY_NAME_CONFLICTS_SQL, False),
+    "record_progression": (apps.record_progression, histories.RECORD_PROGRESSION_SQL, False),
+    "country_medal_history": (apps.country_medal_history, histories.COUNTRY_MEDAL_HISTORY_SQL, False),
+    "dim_athlete_history": (apps.dim_athlete_history, histories.ATHLETE_HISTORY_SQL, False),
     "medal_reconciliation": (apps.medal_reconciliation, insights.MEDAL_RECONCILIATION_SQL, True),
     "quality_report": (apps.quality_report, quality.QUALITY_REPORT_SQL, False),
     "quality_status": (apps.quality_status, quality.QUALITY_STATUS_SQL, False),
