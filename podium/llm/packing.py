@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +32,12 @@ from pyspark.sql import functions as F
 from podium.session import materialize
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+#: White space so long that the pattern above would run out of stack looking for its end.  Such a run
+#: is split off as the pattern would do it: whole at the end of a text, else without its last character.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"[{_SPACE}]{{100000,}}(?![^{_SPACE}])")
 
 END_TOKEN = 2
 MAX_TOKENS = 1024
@@ -45,6 +51,15 @@ def load_encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length; names of special tokens in it are ordinary text."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        ids += encoder.encode_ordinary(text[at : run.start()]) + encoder.encode_ordinary(run[0])
+        at = run.end()
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -68,7 +83,7 @@ def cut_documents(
         for batch in batches:
             rows = []
             for doc_id, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(content), END_TOKEN], "<u4")
+                ids = np.array([*token_ids(encoder, content), END_TOKEN], "<u4")
                 first = len(ids) % max_tokens or max_tokens
                 for piece, end in enumerate(range(first, len(ids) + 1, max_tokens)):
                     start = max(0, end - max_tokens) if piece else 0

@@ -170,6 +170,16 @@ def _covered(first: int, repeated: np.ndarray) -> Iterator[tuple[int, int]]:
         yield first + a, first + b - 1 + WINDOW
 
 
+def _merged(starts: np.ndarray | None, ends: np.ndarray | None) -> list[tuple[int, int]]:
+    """Byte ranges in order, those that touch or overlap joined."""
+    if starts is None:
+        return []
+    order = np.argsort(starts, kind="stable")
+    first, reached = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(first[1:] > reached[:-1]) + 1
+    return list(zip(first[[0, *new]].tolist(), reached[[*(new - 1), -1]].tolist()))
+
+
 _KEY = ["id", "mark"]
 
 
@@ -282,18 +292,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     lists = ranges.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def remove(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for content, found in zip(texts, ranges):
-            kept, at, spans = [], 0, 0
-            for start, end in sorted((r["start"], r["end"]) for r in (() if found is None else found)):
-                if start > at or not spans:
-                    kept.append(content[at:start])
-                    spans += 1
-                at = max(at, end)
+        for content, start, end in zip(texts, starts, ends):
+            kept, at, spans = [], 0, _merged(start, end)
+            for first, last in spans:
+                kept.append(content[at:first])
+                at = last
             kept = b"".join([*kept, content[at:]])
-            rows.append((len(content) - len(kept), spans, kept))
+            rows.append((len(content) - len(kept), len(spans), kept))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    joined = texts.join(lists, _KEY, "left").withColumn("_result", remove("text", "ranges"))
+    joined = texts.join(lists, _KEY, "left").withColumn("_result", remove("text", "ranges.start", "ranges.end"))
     return joined.select(F.col(id_column).alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), "_result.*")

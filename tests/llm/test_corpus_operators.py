@@ -176,8 +176,9 @@ def test_tokens_are_those_of_the_vocabulary_file():
     tokenizer.encode_special_tokens = True  # a text cannot hold control tokens
     encoder = packing.load_encoder(packing.default_ranks_file())
     odd = ["", "a <|endoftext|><|endoftext|> b", "<|endoftext", " " * 5000 + "x", "\n" * 5000, "ab" * 5000, "\x00\x85c\u200b d\ufeff", "e\u0301 \u00bd\u00b2 \u0663", "IT'S don't"]
+    odd += [f"a{' ' * 150_000}{end}" for end in ("", "b", "\n", "\x1cc", "\u3000d  ")]
     for text in [*odd, *(prose(i, 300) for i in range(5))]:
-        assert encoder.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(encoder, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_plans_are_complete_and_tight():
@@ -295,6 +296,12 @@ def test_repeated_text(docs, rows, no_docs):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_a_long_run_of_one_letter_is_a_repeat(spark):
+    texts = spark.createDataFrame([(1, f"{'b' * 50}{'a' * 500_000}c"), (2, "a" * 400), (3, "a" * 399)], "doc_id long, text string")
+    got = by_id(repeated_text.remove_repeats(texts))
+    assert [(bytes(got[i]["kept"]), got[i]["n_spans"]) for i in (1, 2, 3)] == [(b"b" * 50 + b"c", 1), (b"", 1), (b"a" * 399, 0)]
+
+
 def test_repeats_are_found_across_shards(docs, monkeypatch):
     whole = by_id(repeated_text.remove_repeats(docs))
     monkeypatch.setattr(repeated_text, "GROUP_LIMIT", 1)
