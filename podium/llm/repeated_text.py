@@ -121,8 +121,11 @@ def suffix_array(text: np.ndarray, depth: int = WINDOW) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, most: int = WINDOW) -> np.ndarray:
     """For each suffix in ``order``, the bytes it shares with the one before, up to ``most``.
 
-    A suffix shares at most one byte less with its predecessor than the suffix one
-    position earlier did.  The pieces that begin at ``starts`` are walked side by side.
+    ``order`` is right for the first ``most`` bytes at least.  A suffix shares at most one
+    byte less with its predecessor than the suffix one position earlier did, unless that
+    one shared ``most`` bytes: the two may be tied, in an order that need not hold one
+    position later.  Then only the same pair, moved on by one, is known to be alike.
+    The pieces that begin at ``starts`` are walked side by side.
     """
     n = len(text)
     before = np.full(n, -1, np.int64)
@@ -135,7 +138,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
         live = np.flatnonzero(starts + step < ends)
         at = starts[live] + step
         other = before[at]
-        length = np.where(other < 0, 0, np.maximum(held[live] - 1, 0))
+        known = (held[live] < most) | (other == before[at - 1] + 1)
+        length = np.where((other < 0) | ~known, 0, np.maximum(held[live] - 1, 0))
         going = np.flatnonzero((other >= 0) & (length < most))
         while len(going):
             x = words[at[going] + length[going]] ^ words[other[going] + length[going]]

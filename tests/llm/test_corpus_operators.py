@@ -319,6 +319,20 @@ def test_suffix_array():
         assert raw[a : a + n] == raw[b : b + n] and raw[a + n : a + n + 1] != raw[b + n : b + n + 1]
 
 
+def test_near_copies_do_not_make_other_text_a_repeat():
+    rng = np.random.default_rng(8)
+    letters = lambda n: rng.integers(97, 99, n).astype(np.uint8)
+    original, pieces = letters(1000), []
+    for _ in range(60):
+        copy = original.copy()
+        copy[rng.integers(0, 1000, 2)] = 99
+        pieces += [copy.tobytes(), letters(600).tobytes()]
+    windows = [len(p) - 399 for p in pieces]
+    counts = Counter(p[s : s + 400] for p, n in zip(pieces, windows) for s in range(n))
+    for piece, again in zip(pieces, repeated_text.repeated_windows(pieces, windows)):
+        assert again.tolist() == [counts[piece[s : s + 400]] > 1 for s in range(len(again))]
+
+
 def test_pipeline_stages(spark, docs):
     # Extra columns with names that the operators use themselves must come through.
     current = docs.withColumns({"checks": F.lit(1), "kept": F.lit("k"), "_id": F.lit(2), "size": F.lit(3)})
