@@ -17,6 +17,7 @@ result.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -45,14 +46,33 @@ MAX_TOKENS = 1024
 
 @lru_cache(maxsize=2)
 def load_encoder(ranks_file: str) -> tiktoken.Encoding:
-    """A tokenizer from a file of base64 tokens and their ids."""
+    """A tokenizer from a file of base64 tokens and their ids.
+
+    Added tokens, which are never split, come from the JSON file of the same name, if there is one.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added, description = {}, os.path.splitext(ranks_file)[0] + ".json"
+    if os.path.exists(description):
+        with open(description, encoding="utf-8") as file:
+            for token in json.load(file)["added_tokens"]:
+                if token["single_word"] or token["lstrip"] or token["rstrip"]:
+                    raise ValueError(f"{description}: no support for the matching rules of {token['content']!r}")
+                added[token["content"]] = token["id"]
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a text of any length; names of special tokens in it are ordinary text."""
+    """The ids of a text of any length; an added token in it has its own id and divides the text."""
+    added = sorted(encoder.special_tokens_set, key=len, reverse=True)
+    parts = re.split(f"({'|'.join(map(re.escape, added))})", text) if added else [text]
+    ids = _ordinary_ids(encoder, parts[0])
+    for token, part in zip(parts[1::2], parts[2::2]):
+        ids += [encoder.encode_single_token(token), *_ordinary_ids(encoder, part)]
+    return ids
+
+
+def _ordinary_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
     ids, at = [], 0
     for run in LONG_SPACE.finditer(text):
         ids += encoder.encode_ordinary(text[at : run.start()]) + encoder.encode_ordinary(run[0])

@@ -173,9 +173,8 @@ def test_packing(docs, rows, no_docs):
 
 def test_tokens_are_those_of_the_vocabulary_file():
     tokenizer = Tokenizer.from_file(packing.default_ranks_file().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True  # a text cannot hold control tokens
     encoder = packing.load_encoder(packing.default_ranks_file())
-    odd = ["", "a <|endoftext|><|endoftext|> b", "<|endoftext", " " * 5000 + "x", "\n" * 5000, "ab" * 5000, "\x00\x85c\u200b d\ufeff", "e\u0301 \u00bd\u00b2 \u0663", "IT'S don't"]
+    odd = ["", "a <|endoftext|><|endoftext|> b", "<|endoftext", f"a{' ' * 150_000}<|endoftext|>\n", " " * 5000 + "x", "\n" * 5000, "ab" * 5000, "\x00\x85c\u200b d\ufeff", "e\u0301 \u00bd\u00b2 \u0663", "IT'S don't"]
     odd += [f"a{' ' * 150_000}{end}" for end in ("", "b", "\n", "\x1cc", "\u3000d  ")]
     for text in [*odd, *(prose(i, 300) for i in range(5))]:
         assert packing.token_ids(encoder, text) == tokenizer.encode(text, add_special_tokens=False).ids
