@@ -5,14 +5,15 @@ which the classes' bigrams best predict the text, until no move helps.  A text's
 probability is the product of the probabilities of each class given the one
 before and of each word given its class, both smoothed.
 
-All words of all training texts are counted.  The commonest ones are clustered one
-by one.  Rarer words are clustered by their last two bytes, so each of them has a class
-that can be told from the word alone.  The bigram table that the clustering
-works on therefore has a fixed size, however large the corpus is.
+All words of all training texts are counted.  The exchange starts with the commonest
+ones, and with the rarer ones in groups by their last two bytes, so its bigram table has
+a fixed size, however large the corpus is.  Then the classes on either side of each rarer
+word are counted, and each goes to the class that these counts fit best.  Only words that
+no training text has keep the class of their group.
 
-Counts of the commonest words, at most ``COMMON_WORDS``, are sent to every task; the
-rarer words of the texts are joined to the counts.  None of those has a large share of
-the tokens, so the join has no hot keys.
+Counts and classes of the commonest words, at most ``COMMON_WORDS``, are sent to every
+task; the rarer words of the texts are joined to theirs.  None of those has a large share
+of the tokens, so the join has no hot keys.
 
 Defined results for unusual rows: a null, empty or blank text consists of one end
 token; repeated rows count and are scored one by one; documents without an id
@@ -36,7 +37,7 @@ from podium.session import materialize
 
 #: Words whose counts are sent to all tasks, at most.
 COMMON_WORDS = 200_000
-#: Words clustered one by one, groups of rarer words, and classes.
+#: Words that the exchange moves one by one, groups of rarer words, and classes.
 CLUSTERED_WORDS = 1024
 ENDINGS = 127
 CLASSES = 48
@@ -169,6 +170,58 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS)
     return group
 
 
+def learn_classes(texts: DataFrame, items: dict[bytes, int], group: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, n, class) of all words that the exchange did not move one by one.
+
+    ``group`` has the class of each item and ``pairs`` the bigrams of the classes.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(items)
+    sides = 2 * CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item = _Items(shared.value)
+        for batch in batches:
+            number: dict = {None: 0}
+            tokens = [0]
+            for text in batch.column(0):
+                tokens += [number.setdefault(word, len(number)) for word in (text.as_py() or b"").lower().split()]
+                tokens.append(0)
+            own = np.array([END, *(item[word] for word in number if word is not None)])
+            codes = np.array(tokens, np.int64)
+            classes = group[own[codes]]
+            inner = np.flatnonzero((own[codes] >= CLUSTERED_WORDS) & (codes > 0))
+            # The class after a word, then the one before it.
+            seen = np.concatenate([codes[inner] * sides + classes[inner + 1], codes[inner] * sides + CLASSES + classes[inner - 1]])
+            seen, n = np.unique(seen, return_counts=True)
+            first = np.flatnonzero(np.diff(seen // sides, prepend=-1))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(seen)), pa.int32()), pa.array(n * sides + seen % sides))
+            words = pa.array(list(number), pa.binary()).take(pa.array(seen[first] // sides))
+            yield pa.RecordBatch.from_arrays([words, lists], names=["word", "around"])
+
+    rows, columns = pairs.sum(axis=1), pairs.sum(axis=0)
+    after = np.log((pairs + SMOOTHING) / (rows[:, None] + SMOOTHING * CLASSES)).T
+    before = np.log((pairs + SMOOTHING) / (columns + SMOOTHING * CLASSES))
+    fit = np.concatenate([after, before])[:, :-1]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around = batch.column(1)
+            packed = around.flatten().to_numpy()
+            row = np.repeat(np.arange(len(around)), np.diff(around.offsets.to_numpy()))
+            counts = np.bincount(row * sides + packed % sides, packed // sides, len(around) * sides).reshape(-1, sides)
+            n = counts[:, :CLASSES].sum(axis=1).astype(np.int64)
+            best = np.argmax(counts @ fit, axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(best)], names=["word", "n", "class"])
+
+    found = texts.select("text").mapInArrow(count, "word binary, around array<long>")
+    merged = found.groupBy("word").agg(F.flatten(F.collect_list("around")).alias("around"))
+    return materialize(merged.mapInArrow(choose, "word binary, n long, class int"), "word-classes")
+
+
+#: Added in a path to the class of a word that is still to be looked up.
+_OPEN = 128
+
+
 class ClassModel:
     """Class bigrams and word emissions, learnt from ``texts`` (binary column ``text``)."""
 
@@ -185,79 +238,109 @@ class ClassModel:
         bigrams = count_bigrams(texts, items)
         self.group = exchange(bigrams)
         member = np.eye(CLASSES)[self.group]
-        pairs = member.T @ bigrams @ member
+        self.learnt = learn_classes(texts, items, self.group, member.T @ bigrams @ member)
+        self.classes = {word: int(self.group[i]) for word, i in clustered.items()}
+        kinds = np.bincount([*self.classes.values(), CLASSES - 1], minlength=CLASSES)
+        for found, n in self.learnt.groupBy("class").count().collect():  # at most CLASSES rows
+            kinds[found] += n
+        if len(self.common) > len(clustered):
+            others = self.learnt.where(F.col("n") >= self.common[-1][1]).toPandas()  # at most COMMON_WORDS rows
+            self.classes |= zip(map(bytes, others["word"]), others["class"].tolist())
+        pairs = self._class_bigrams(texts)
         self.transition = np.log10((pairs + SMOOTHING) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
-        kinds = np.zeros(ITEMS)
-        kinds[: len(clustered)] = 1
-        kinds[END] = 1
-        kinds += self._rarer_kinds(clustered)
         # One more word in every class stands for those never seen.
-        self.class_size = np.log10(pairs.sum(axis=0) + SMOOTHING * (kinds @ member + 1))
-        self.items = items
-
-    def _rarer_kinds(self, clustered: dict[bytes, int]) -> np.ndarray:
-        """Distinct words in each group of rarer words."""
-        ending = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
-        group = (F.crc32(ending) % ENDINGS).cast("int")
-        kinds = np.zeros(ITEMS)
-        for found, n in self.vocabulary.groupBy(group).count().collect():  # at most ENDINGS rows
-            kinds[CLUSTERED_WORDS + found] = n
-        for word in clustered:
-            kinds[ending_group(word)] -= 1
-        return kinds
+        self.class_size = np.log10(pairs.sum(axis=0) + SMOOTHING * (kinds + 1))
+
+    def _class_bigrams(self, texts: DataFrame) -> np.ndarray:
+        """How often each class follows each other one."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counts = np.zeros(CLASSES * CLASSES, np.int64)
+            for batch in batches:
+                for path, places, classes in zip(batch["path"], batch["places"], batch["found"]):
+                    path = _completed(path, places, classes)
+                    counts += np.bincount(path[:-1] * CLASSES + path[1:], minlength=CLASSES * CLASSES)
+            pairs = np.flatnonzero(counts)
+            yield pd.DataFrame({"pair": pairs, "n": counts[pairs]})
+
+        paths = self._looked_up(self._scan(texts, [])).select("path", "places", "found")
+        summed = paths.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+        table = np.zeros(CLASSES * CLASSES)
+        table[summed["pair"].to_numpy(np.int64)] = summed["n"]
+        return table.reshape(CLASSES, CLASSES)
+
+    def _looked_up(self, scan: DataFrame) -> DataFrame:
+        """Adds what is known of each text's rarer words: _known, _weight, their places and classes."""
+        rarer = scan.select("row", F.posexplode("rarer").alias("place", "word"))
+        counts = rarer.join(self.learnt, "word").groupBy("row").agg(
+            F.count(F.lit(1)).alias("_known"),
+            F.sum(F.log10(F.col("n") + SMOOTHING)).alias("_weight"),
+            F.collect_list(F.struct("place", "class")).alias("_found"),
+        )
+        return scan.join(counts, "row", "left").withColumns({"places": F.col("_found.place"), "found": F.col("_found.class")})
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Adds n_tokens, n_known, train_tokens, base_score (word frequencies alone) and score."""
         kept = [f for f in texts.schema if f.name != "text"]
-        scan = self._scan(texts, kept)
-        rarer = scan.select("row", F.explode("rarer").alias("word"))
-        counts = rarer.join(self.vocabulary, "word").groupBy("row").agg(
-            F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("_weight")
-        )
+        transition, class_size = self.transition, self.class_size
+
+        @F.pandas_udf("double")
+        def along(paths: pd.Series, places: pd.Series, found: pd.Series) -> pd.Series:
+            whole = (_completed(*columns) for columns in zip(paths, places, found))
+            return pd.Series([transition[p[:-1], p[1:]].sum() - class_size[p[1:]].sum() for p in whole], dtype=float)
+
         known, n_rarer = F.coalesce("_known", F.lit(0)), F.size("rarer")
         weight = F.col("weight") + F.coalesce("_weight", F.lit(0.0)) + (n_rarer - known) * float(np.log10(SMOOTHING))
         all_words = float(np.log10(self.tokens + SMOOTHING * (self.distinct + 1)))
-        return scan.join(counts, "row", "left").select(
+        return self._looked_up(self._scan(texts, kept)).select(
             *[f.name for f in kept],
             "n_tokens",
             (F.col("n_known") + known).alias("n_known"),
             F.lit(self.tokens).cast("long").alias("train_tokens"),
             (weight - F.col("n_tokens") * all_words).alias("base_score"),
-            (weight + F.col("classes")).alias("score"),
+            (weight + along("path", "places", "found")).alias("score"),
         )
 
     def _scan(self, texts: DataFrame, kept: list) -> DataFrame:
-        """What each text's common words and classes give, and its ``rarer`` words."""
+        """What each text's common words give, the ``path`` of its classes and its ``rarer`` words."""
         logs = {word: float(np.log10(n + SMOOTHING)) for word, n in self.common}
-        shared = texts.sparkSession.sparkContext.broadcast((self.items, logs))
-        group, transition, class_size = self.group, self.transition, self.class_size
+        shared = texts.sparkSession.sparkContext.broadcast((self.classes, logs))
+        endings = self.group + _OPEN
         end_weight, end_known = float(np.log10(self.ends + SMOOTHING)), int(self.ends > 0)
         names = [f.name for f in kept]
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            items, logs = shared.value
-            item, source = _Items(items), uuid.uuid4().hex
+            (classes, logs), source = shared.value, uuid.uuid4().hex
             done = 0
             for batch in batches:
                 rows = []
                 for text in batch["text"]:
                     words = (text or b"").lower().split()
-                    path = group[[END, *map(item.__getitem__, words), END]]
+                    path = [classes[w] if w in classes else endings[ending_group(w)] for w in words]
                     weights = [*map(logs.get, words)]
                     rarer = [word for word, w in zip(words, weights) if w is None]
-                    classes = transition[path[:-1], path[1:]].sum() - class_size[path[1:]].sum()
                     common = len(words) - len(rarer)
                     total = sum(w for w in weights if w is not None) + end_weight
-                    rows.append((f"{source}-{done}", len(words) + 1, common + end_known, total, classes, rarer))
+                    rows.append((f"{source}-{done}", len(words) + 1, common + end_known, total, bytes(path), rarer))
                     done += 1
-                found = pd.DataFrame(rows, columns=["row", "n_tokens", "n_known", "weight", "classes", "rarer"])
+                found = pd.DataFrame(rows, columns=["row", "n_tokens", "n_known", "weight", "path", "rarer"])
                 yield pd.concat([batch[names].reset_index(drop=True), found], axis=1)
 
-        own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-        schema = f"{own}, row string, n_tokens long, n_known long, weight double, classes double, rarer array<binary>"
+        own = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+        schema = f"{own}row string, n_tokens long, n_known long, weight double, path binary, rarer array<binary>"
         return materialize(texts.mapInPandas(scan, schema), "scanned-texts")
 
 
+def _completed(path: bytes, places: np.ndarray | None, classes: np.ndarray | None) -> np.ndarray:
+    """The classes of a whole text with its ends, given those found for its rarer words."""
+    codes = np.frombuffer(path, np.uint8).astype(np.int64)
+    still_open = np.flatnonzero(codes >= _OPEN)
+    codes[still_open] -= _OPEN
+    if places is not None:
+        codes[still_open[np.asarray(places, np.int64)]] = classes
+    return np.concatenate([[CLASSES - 1], codes, [CLASSES - 1]])
+
+
 def perplexity(score: Column, tokens: Column) -> Column:
     """The perplexity per token that a log10 probability amounts to."""
     return F.pow(F.lit(10.0), -score / tokens)

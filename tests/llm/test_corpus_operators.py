@@ -264,6 +264,22 @@ def test_class_model(spark, docs, rows):
         assert got[i]["score"] < 0
 
 
+@pytest.mark.parametrize("most", [class_model.COMMON_WORDS, 1000])
+def test_rarer_words_have_classes_by_their_neighbours(spark, monkeypatch, most):
+    find = class_model.common_words
+    monkeypatch.setattr(class_model, "common_words", lambda vocabulary: find(vocabulary, most))
+    rng = random.Random(6)
+    # Words of two kinds take turns; all end alike, and the last 1,000 of each kind are rare.
+    word = lambda kind, rare: f"{kind}{rng.randrange(450, 1450) if rare else rng.randrange(450)}zz"
+    texts = [" ".join(word("ab"[i % 2], rng.random() < 0.2) for i in range(100)) for _ in range(1000)]
+    table = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    a, b = ([f"{kind}{i}zz" for i in range(1000, 1020)] for kind in "ab")
+    turns, blocks = " ".join(w for pair in zip(a, b) for w in pair), " ".join([*a, *b])
+    asked = spark.createDataFrame([(0, turns.encode()), (1, blocks.encode())], "doc_id long, text binary")
+    got = by_id(class_model.ClassModel(table).score(asked))
+    assert got[0]["score"] > got[1]["score"] + 5
+
+
 def test_no_single_exchange_improves_the_classes():
     table, classes = np.random.default_rng(4).poisson(3, (25, 25)) ** 2, 5
 
