@@ -16,6 +16,7 @@ from podium.llm import (
     host_quality,
     neighbour_graph,
     packing,
+    phrase_mining,
     quality_rules_model,
     repeated_text,
     secret_scan,
@@ -115,3 +116,8 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
     )
     return class_model.ClassModel(texts.where(~F.col("held_out"))).score(texts)
+
+
+def phrases_by_attraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose parts occur together far more often than chance."""
+    return phrase_mining.collocations(read_table(spark, folder, "documents"))
