@@ -153,7 +153,8 @@ def prove(rows: DataFrame, group: str, order: str, digest: str = "leaf", block_l
     inner = [f"c{i}" for i in range(len(names))]
     g, o, d = (inner[names.index(c)] for c in (group, order, digest))
     sort = [F.col(g).asc_nulls_first(), F.col(o).asc_nulls_first(), F.col(d).asc_nulls_first()]
-    numbered = number_rows(rows.toDF(*inner), sort, "number")
+    # Written first, as sorting reads its input twice and the digests rest on whole texts.
+    numbered = number_rows(materialize(rows.toDF(*inner), "leaves"), sort, "number")
 
     # Groups lie one after the other, so their first numbers give their order too.
     sizes = numbered.groupBy(g).agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("tree_size"))

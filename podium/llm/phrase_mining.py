@@ -41,11 +41,11 @@ from podium.session import materialize
 
 MAX_WORDS = 5
 #: Documents sampled, and the share of the expected count a run needs to be proposed.
-_SAMPLE, _LOWERED = 1 / 8, 0.25
+_SAMPLE, _LOWERED = 1 / 8, 0.8
 #: Bits of the bitmap of proposed runs: 2**27 bits are 16 MB.
 _BITS = 27
 #: Tokens counted at once.
-_TOKENS = 2_000_000
+_TOKENS = 750_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(
@@ -141,18 +141,27 @@ def _bitmap(bits: DataFrame) -> np.ndarray:
 
 
 def _propose(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The bitmap of the runs that seem frequent in a sample."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _chunks(batches):
-            for _, inside, hashed in tokens.runs():
-                bits, n = np.unique(_bit(hashed[inside]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int32)), pa.array(n)], names=["bit", "n"])
-
-    lowered = max(1, int(min_count * _SAMPLE * _LOWERED))
-    sample = texts.sample(_SAMPLE, seed=1)
-    counts = sample.mapInArrow(count, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n"))
-    return _bitmap(counts.where(F.col("n") >= lowered))
+    """The bitmap of the runs that seem frequent in a sample, found size by size."""
+    sc = texts.sparkSession.sparkContext
+    sample = materialize(texts.sample(_SAMPLE, seed=1), "sample")
+    bitmap = np.zeros(1 << (_BITS - 3), np.uint8)
+    for counted_size in range(1, MAX_WORDS):
+        known = sc.broadcast(bitmap)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tokens in _chunks(batches):
+                for size, inside, hashed in tokens.runs():
+                    counted = inside if size == 1 else inside & shorter[:-1] & shorter[1:]
+                    bits = _bit(hashed)
+                    if size == counted_size:
+                        break
+                    shorter = counted & _has(known.value, bits)
+                found, n = np.unique(bits[counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], names=["bit", "n"])
+
+        counts = sample.mapInArrow(count, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n"))
+        bitmap = bitmap | _bitmap(counts.where(F.col("n") >= min_count * _SAMPLE * _LOWERED))
+    return bitmap
 
 
 def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
