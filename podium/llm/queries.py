@@ -20,6 +20,7 @@ from podium.llm import (
     quality_rules_model,
     repeated_text,
     secret_scan,
+    set_join,
     simhash,
 )
 from podium.llm.words import let
@@ -121,3 +122,9 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
 def phrases_by_attraction(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose parts occur together far more often than chance."""
     return phrase_mining.collocations(read_table(spark, folder, "documents"))
+
+
+def shared_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document by shared three-word runs, and which one to keep."""
+    groups = set_join.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
