@@ -27,6 +27,7 @@ phrases.  Other columns of the input are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -34,7 +35,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.session import materialize
@@ -140,22 +142,31 @@ def _bitmap(bits: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
+def _send(spark: SparkSession, bitmap: np.ndarray) -> Broadcast:
+    """Broadcasts a bitmap packed, since every copy of it is written to disk."""
+    return spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1))
+
+
+def _unpack(sent: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(sent.value), np.uint8)
+
+
 def _propose(texts: DataFrame, min_count: int) -> np.ndarray:
     """The bitmap of the runs that seem frequent in a sample, found size by size."""
-    sc = texts.sparkSession.sparkContext
     sample = materialize(texts.sample(_SAMPLE, seed=1), "sample")
     bitmap = np.zeros(1 << (_BITS - 3), np.uint8)
     for counted_size in range(1, MAX_WORDS):
-        known = sc.broadcast(bitmap)
+        sent = _send(texts.sparkSession, bitmap)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = _unpack(sent)
             for _, tokens in _chunks(batches):
                 for size, inside, hashed in tokens.runs():
                     counted = inside if size == 1 else inside & shorter[:-1] & shorter[1:]
                     bits = _bit(hashed)
                     if size == counted_size:
                         break
-                    shorter = counted & _has(known.value, bits)
+                    shorter = counted & _has(known, bits)
                 found, n = np.unique(bits[counted], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], names=["bit", "n"])
 
@@ -169,18 +180,18 @@ def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) ->
 
     The number of all words of a language comes as the phrase of size 0.
     """
-    sc = texts.sparkSession.sparkContext
-    maps = sc.broadcast([proposed] if before is None else [proposed, before])
+    sent = [_send(texts.sparkSession, bitmap) for bitmap in (proposed, before) if bitmap is not None]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "size", "phrase", "n"]
+        maps = [_unpack(s) for s in sent]
         for lang, tokens in _chunks(batches):
-            known = [None] * len(maps.value)
+            known = [None] * len(maps)
             codes = None
             for size, inside, hashed in tokens.runs():
                 bits = _bit(hashed)
                 counted = [inside if k is None else inside & k[:-1] & k[1:] for k in known]
-                known = [c & _has(m, bits) for c, m in zip(counted, maps.value)]
+                known = [c & _has(m, bits) for c, m in zip(counted, maps)]
                 if before is not None:
                     known[0] |= counted[0] & ~counted[1]  # what an overlooked run opens up may open up more
                 at = np.flatnonzero(counted[0])
@@ -209,16 +220,17 @@ def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) ->
 
 def _overlooked(frequent: DataFrame, proposed: np.ndarray) -> DataFrame:
     """The bits of frequent runs that were not proposed, though longer runs may contain them."""
-    known = frequent.sparkSession.sparkContext.broadcast(proposed)
+    sent = _send(frequent.sparkSession, proposed)
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpack(sent)
         for batch in batches:
             found = [np.empty(0, np.int64)]
             for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
                 *_, hashed = (h for _, inside, h in _Tokens([phrase.encode()], lang).runs() if len(inside))
                 found.append(_bit(hashed))
             bits = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(bits[~_has(known.value, bits)].astype(np.int32))], names=["bit"])
+            yield pa.RecordBatch.from_arrays([pa.array(bits[~_has(known, bits)].astype(np.int32))], names=["bit"])
 
     runs = frequent.where(F.col("size").between(1, MAX_WORDS - 1)).select("lang", "phrase")
     return runs.mapInArrow(missing, "bit int")

@@ -16,8 +16,10 @@ every chain between its parts is missed.
 
 Scale: equal sets meet once.  Documents already linked, directly or through others, are
 not compared again, so a large group of near copies collapses onto a few pivots instead
-of producing all its pairs.  Nodes that stay large and mixed to the greatest depth are
-compared exhaustively, not cut.
+of producing all its pairs.  Full sets are confirmed in rounds, each document's closest
+partners first, since most other pairs are linked by then.  What counts as a small node
+grows with the depth, and nodes that stay mixed to the end are compared exhaustively,
+not cut.
 
 Defined results for unusual rows: null, empty and blank texts have an empty set and are
 linked with nothing; fewer than three words are one shingle; rows without an id are
@@ -32,20 +34,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.components import smallest_in_component
 from podium.session import materialize
 
 _WORDS = 3
-_TREES, _DEPTH = 12, 8
+_TREES, _DEPTH = 12, 4
 #: Minwise elements kept for dealing, and bits of a sketch, each from an order of its own.
 _ORDERS, _BITS = 64, 128
 #: Similar sets differ in 9.6 bits on average, with a deviation of 3.
 _MOST_BITS = 24
-#: Members of a node outside its largest linked group up to which it is compared exhaustively.
-_SMALL = 20
+#: Members of a node outside its largest linked group up to which it is compared exhaustively:
+#: so many at first, and so many times more with every further depth.
+_SMALL, _GROWTH = 20, 8
+#: Partners of a document confirmed per round; the last round takes all that are left.
+_ROUNDS = (2, 32, None)
+#: Pairs confirmed by one task, those of one large group and those of many small ones.
+_GROUP_PAIRS, _PAIRS = 30_000, 3_000
 
 _random = np.random.default_rng(3)
 _ORDER = _random.integers(0, 1 << 63, _BITS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,26 +105,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def _similar(percent: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known = _WordHashes(), {}
+def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar.
 
-        def elements(key: object, text: pa.Scalar) -> np.ndarray:
-            if key not in known:
-                if len(known) > 200:
-                    known.clear()
-                known[key] = shingle_set(text.as_py(), hashes)
-            return known[key]
-
-        for batch in batches:
-            similar = []
-            for a, b, text_a, text_b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
-                x, y = elements(a, text_a), elements(b, text_b)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    Pairs of one group are confirmed together, so that a text that is in many of them is
+    sent and split into words once per task.
+    """
 
-    return check
+    def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        hashes = _WordHashes()
+        sets = {i: shingle_set(t.as_py(), hashes) for i, t in zip(texts["doc_id"].to_pylist(), texts["text"])}
+        similar = []
+        for x, y in zip(pairs["x"].to_pylist(), pairs["y"].to_pylist()):
+            a, b = sets[x], sets[y]
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            similar.append(100 * both >= percent * (len(a) + len(b) - both))
+        return pairs.select(["x", "y"]).filter(pa.array(similar, pa.bool_()))
+
+    large = pairs.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _GROUP_PAIRS).alias("tasks")).where("tasks > 1")
+    few = F.pmod(F.xxhash64("group"), F.lit(pairs.count() // _PAIRS + 1))
+    own = F.xxhash64("group", F.pmod(F.xxhash64("x"), F.col("tasks")))
+    dealt = pairs.join(large, "group", "left").select(F.coalesce(own, few).alias("task"), "x", "y")
+    ends = dealt.select(F.col("task").alias("at"), F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    id_type = pairs.schema["x"].dataType.simpleString()
+    return (
+        dealt.groupBy("task")
+        .cogroup(ends.join(texts, "doc_id").groupBy("at"))
+        .applyInArrow(check, f"x {id_type}, y {id_type}")
+    )
 
 
 def _deal(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,7 +158,7 @@ def _nodes(members: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
         .agg(F.sum("part").alias("size"), F.max("part").alias("most"), F.min("turn").alias("turn"))
         .where("most < size")
     )
-    large = (F.col("size") - F.col("most") > _SMALL) & F.lit(depth < _DEPTH)
+    large = (F.col("size") - F.col("most") > _SMALL * _GROWTH ** (depth - 1)) & F.lit(depth < _DEPTH)
     minor = parts.select("key", "group", "part").join(nodes, "key")
     return labelled.join(minor, ["key", "group"]).select(
         *labelled.columns,
@@ -153,18 +168,35 @@ def _nodes(members: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one node that sizes and sketches allow to be similar."""
-    x, y = nodes.where("probe").alias("x"), nodes.alias("y")
+    """Pairs (x, y) of one node that sizes and sketches allow to be similar, with the ``bits`` that differ."""
+    p, o = nodes.where("probe").alias("p"), nodes.alias("o")
+    probe_first = F.when(F.col("p.large"), F.array("o.id", "p.id")).otherwise(F.array("p.id", "o.id"))
     return (
-        x.join(y, F.col("x.key") == F.col("y.key"))
-        .where("x.group <> y.group and (not y.probe or x.id < y.id)")
-        .where(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-        .where(f"bit_count(x.s1 ^ y.s1) + bit_count(x.s2 ^ y.s2) <= {_MOST_BITS}")
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        p.join(o, F.col("p.key") == F.col("o.key"))
+        .where("p.group <> o.group and (not o.probe or p.id < o.id)")
+        .where(f"100 * least(p.n, o.n) >= {percent} * greatest(p.n, o.n)")
+        .select(probe_first.alias("pair"), F.expr("bit_count(p.s1 ^ o.s1) + bit_count(p.s2 ^ o.s2)").alias("bits"))
+        .where(F.col("bits") <= _MOST_BITS)
+        .select(F.col("pair")[0].alias("x"), F.col("pair")[1].alias("y"), "bits")
         .distinct()
     )
 
 
+def _unlinked(pairs: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
+    """The pairs whose groups still differ; of each x only the ``most`` closest ones."""
+    group_x = F.coalesce("group_x", "x")
+    left = (
+        pairs.join(groups.toDF("x", "group_x"), "x", "left")
+        .join(groups.toDF("y", "group_y"), "y", "left")
+        .where(group_x != F.coalesce("group_y", "y"))
+        .select("x", "y", "bits", group_x.alias("group"))
+    )
+    if most is None:
+        return left
+    closest = Window.partitionBy("x").orderBy("bits", "y")
+    return left.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= most)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -189,22 +221,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     )
     trees = F.posexplode(F.slice("first", 1, _TREES)).alias("tree", "element")
     members = sets.select(trees, "id", "n", "s1", "s2").select(F.xxhash64("tree", "element").alias("key"), "id", "n", "s1", "s2")
-    links = texts.sparkSession.createDataFrame([], f"a {id_type}, b {id_type}")
+    links = texts.sparkSession.createDataFrame([], f"x {id_type}, y {id_type}")
     groups, compared = links.toDF("id", "low"), None
     for depth in range(1, _DEPTH + 1):
         nodes = materialize(_nodes(members, groups, depth), "nodes")
         pairs = materialize(_candidates(nodes, percent), "candidates")
         large = nodes.where("large").select("id", "key")
         if compared is None:  # no document outside these nodes is ever compared
-            ids = pairs.select("a").union(pairs.select("b")).union(large.select("id")).distinct().toDF("doc_id")
+            ids = pairs.select("x").union(pairs.select("y")).union(large.select("id")).distinct().toDF("doc_id")
             compared = materialize(texts.join(ids, "doc_id"), "compared-texts")
-        found = (
-            pairs.join(compared.toDF("a", "text_a"), "a")
-            .join(compared.toDF("b", "text_b"), "b")
-            .mapInArrow(_similar(percent), f"a {id_type}, b {id_type}")
-        )
-        links = links.union(materialize(found, "links"))
-        groups = smallest_in_component(links).toDF("id", "low")
+        for most in _ROUNDS:
+            unlinked = materialize(_unlinked(pairs, groups, most), "unlinked")
+            if unlinked.isEmpty():
+                break
+            found = materialize(_confirm(unlinked, compared, percent), "links")
+            if not found.isEmpty():
+                links = links.union(found)
+                groups = smallest_in_component(links).toDF("id", "low")
         if large.isEmpty():
             break
         members = _deal(large, sets)
