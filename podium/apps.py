@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import dimensions as dimops
 from podium.operators import staging as stgops
-from podium.plans import analytics, histories, insights, jobs, quality
-from podium.plans.star import ANALYTICS_LAYER, Star, build_star, read_star, table_counts
-from podium.session import apply_recommended_conf, checkpoint_root
+from podium.plans import analytics, contests, forecasts, histories, insights, jobs, names, periods, quality
+from podium.plans.star import ANALYTICS_LAYER, STAGING_LAYER, STAGING_TABLE, Star, build_star, read_star, table_counts
+from podium.session import apply_recommended_conf, checkpoint_root, materialize
 from podium.sources.feed import RAW_SCHEMA
 from podium.sources.feed_lines import audit_feed_files
 from podium.sources.quarantine import ingest_with_quarantine
@@ -195,6 +195,9 @@ medal_reconciliation = _s(insights.medal_reconciliation)
 record_progression = _s(histories.record_progression)
 country_medal_history = _s(histories.country_medal_history)
 athlete_id_crosswalk = _s(histories.athlete_id_crosswalk)
+misspelt_athlete_names = _s(names.misspelt_names)
+event_placings = _s(contests.event_placings)
+athlete_ratings = _s(contests.athlete_ratings)
 
 
 def athlete_profile_by_id(spark, source_dir, athlete_id=DEFAULT_ATHLETE_ID):
@@ -208,6 +211,37 @@ def dim_athlete_history(spark, source_dir):
     return new_warehouse(spark, "athlete-history").replace(ANALYTICS_LAYER, "dim_athlete_history", history)
 
 
+def results_with_valid_profile(spark, source_dir):
+    """Every result with the athlete profile valid when it was loaded."""
+    return histories.results_with_valid_profile(_staged(spark, source_dir), dim_athlete_history(spark, source_dir))
+
+
+def recover_missing_athlete_ids(spark, source_dir):
+    """Traces results without an athlete id and adds those found to staging in a new warehouse; returns all of them."""
+    stg = _staged(spark, source_dir)
+    traced = materialize(names.recover_missing_ids(read_results(spark, source_dir), stg), "traced-results")
+    whole = stg.unionByName(traced.where("athlete_id IS NOT NULL"))
+    new_warehouse(spark, "recovered-ids").replace(STAGING_LAYER, STAGING_TABLE, whole)
+    return traced
+
+
+def athletes_by_period(spark, source_dir):
+    """Stores a summary of the athletes per games year, then answers every span of years from those."""
+    summaries = periods.yearly_athletes(_staged(spark, source_dir))
+    return periods.athletes_by_period(new_warehouse(spark, "periods").replace(ANALYTICS_LAYER, "yearly_athletes", summaries))
+
+
+def medal_forecast(spark, source_dir):
+    """Expected medals per country at past games and the next ones."""
+    return forecasts.medal_forecast(country_medal_history(spark, source_dir))
+
+
+def load_profile(spark, source_dir):
+    """Missing, distinct and new values of every column in every load."""
+    apply_recommended_conf(spark)
+    return stgops.load_profile(read_results(spark, source_dir))
+
+
 # ---- raw-layer reports ----------------------------------------------------------------------
 def stg_load_once(spark, source_dir):
     """Staging without the copies that later loads repeat."""

@@ -7,7 +7,7 @@ turns a trimmed ``-`` into NULL and fills nothing.  All other rules are shared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions import clean
@@ -98,8 +98,6 @@ def _rows_per_load(raw: DataFrame) -> DataFrame:
 
 def _with_first_load(per_load: DataFrame) -> DataFrame:
     """Adds the earliest load holding each content: a window over at most one row per load."""
-    from pyspark.sql import Window
-
     return per_load.withColumn("_first", F.min("loaded_at").over(Window.partitionBy(*FEED_COLUMNS)))
 
 
@@ -140,6 +138,32 @@ def repeated_load_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_profile(raw: DataFrame) -> DataFrame:
+    """Per load and column: missing values, distinct values, and those no earlier load had.
+
+    Values are counted per load before anything is compared, so each task sends a common
+    value once.  Text is compared exactly as delivered.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FEED_COLUMNS]))
+    counted = raw.select("loaded_at", values.alias("v")).groupBy("loaded_at", "v.column_name", "v.value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    first = F.min("loaded_at").over(Window.partitionBy("column_name", "value"))
+    present = F.col("value").isNotNull()
+    new = present & (F.col("loaded_at") == F.col("first_load"))
+    return (
+        counted.withColumn("first_load", first)
+        .groupBy("loaded_at", "column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("missing"),
+            F.count_if(present).alias("distinct_values"),
+            F.count_if(new).alias("new_values"),
+            F.coalesce(F.sum(F.when(new, F.col("n"))), F.lit(0)).alias("new_value_rows"),
+        )
+    )
+
+
 def cast_failure_report(raw: DataFrame) -> DataFrame:
     """Per parsed column: raw values present, and those that staging turns into NULL.
 

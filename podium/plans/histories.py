@@ -8,7 +8,7 @@ loads of one athlete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.clean import is_medal
@@ -143,14 +143,38 @@ def athlete_history(stg: DataFrame) -> DataFrame:
     )
 
 
+def results_with_valid_profile(stg: DataFrame, history: DataFrame) -> DataFrame:
+    """Every result with the one profile its athlete had when it was loaded.
+
+    A profile only changes with a load.  So the period that holds a load is found once per
+    athlete and load, and results join on both: no range is searched per row, and an
+    athlete with very many rows is spread over the loads they came with.
+    """
+    profile = F.struct(*HISTORY_PROFILE, "valid_from")
+    changes = history.select("athlete_id", F.col("valid_from").alias("loaded_at"), profile.alias("profile"))
+    so_far = Window.partitionBy("athlete_id").orderBy("loaded_at")
+    loads = stg.select("athlete_id", "loaded_at").distinct().join(changes, ["athlete_id", "loaded_at"], "left")
+    valid = loads.withColumn("profile", F.last("profile", ignorenulls=True).over(so_far))
+    figures = ("year", "games_type", "sport", "event", "medal", "result_value", "result_unit")
+    own = stg.select("athlete_id", "loaded_at", F.col("nationality").alias("country_code"), *figures)
+    return own.join(valid, ["athlete_id", "loaded_at"]).select(
+        "athlete_id", "profile.*", "country_code", *figures, "loaded_at"
+    )
+
+
+def comparable_name(column: str) -> Column:
+    """A name in upper case with single spaces, as names are compared."""
+    return F.trim(F.regexp_replace(F.upper(column), r"[ \t\x{A0}]+", " "))
+
+
 def athlete_id_crosswalk(stg: DataFrame) -> DataFrame:
     """Maps every athlete id to one id per person.
 
     Ids that share a birth date and a name, ignoring case and spacing, belong to one
     person, also through other ids.  The id with the most rows stands for the person.
     """
-    spaced = F.regexp_replace(F.upper("athlete_name"), r"[ \t\x{A0}]+", " ")
-    rows = stg.groupBy("athlete_id", "date_of_birth", F.trim(spaced).alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    name = comparable_name("athlete_name")
+    rows = stg.groupBy("athlete_id", "date_of_birth", name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
     rows = materialize(rows, "athlete-names")
     named = rows.where(F.col("date_of_birth").isNotNull() & (F.col("name") != ""))
     first = named.groupBy("date_of_birth", "name").agg(F.min("athlete_id").alias("first"))
