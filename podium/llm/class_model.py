@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,13 +171,18 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS)
     return group
 
 
-def learn_classes(texts: DataFrame, items: dict[bytes, int], group: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """(word, n, class) of all words that the exchange did not move one by one.
+def learn_classes(
+    texts: DataFrame, items: dict[bytes, int], group: np.ndarray, pairs: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """(word, n, class) of all words that the exchange did not move one by one, and their classes' neighbours.
 
-    ``group`` has the class of each item and ``pairs`` the bigrams of the classes.
+    ``group`` has the class of each item and ``pairs`` the bigrams of the classes.  The
+    neighbours are counted per class of the word: the classes after it, first those of
+    words moved one by one, then those of other words' groups, and likewise before it.
+    Last come the classes that the words' own groups had.
     """
     shared = texts.sparkSession.sparkContext.broadcast(items)
-    sides = 2 * CLASSES
+    side, sides = 2 * CLASSES, 4 * CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item = _Items(shared.value)
@@ -188,10 +194,11 @@ def learn_classes(texts: DataFrame, items: dict[bytes, int], group: np.ndarray,
                 tokens.append(0)
             own = np.array([END, *(item[word] for word in number if word is not None)])
             codes = np.array(tokens, np.int64)
-            classes = group[own[codes]]
-            inner = np.flatnonzero((own[codes] >= CLUSTERED_WORDS) & (codes > 0))
+            in_groups = (own[codes] >= CLUSTERED_WORDS) & (codes > 0)
+            classes = group[own[codes]] + CLASSES * in_groups
+            inner = np.flatnonzero(in_groups)
             # The class after a word, then the one before it.
-            seen = np.concatenate([codes[inner] * sides + classes[inner + 1], codes[inner] * sides + CLASSES + classes[inner - 1]])
+            seen = np.concatenate([codes[inner] * sides + classes[inner + 1], codes[inner] * sides + side + classes[inner - 1]])
             seen, n = np.unique(seen, return_counts=True)
             first = np.flatnonzero(np.diff(seen // sides, prepend=-1))
             lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(seen)), pa.int32()), pa.array(n * sides + seen % sides))
@@ -201,21 +208,62 @@ def learn_classes(texts: DataFrame, items: dict[bytes, int], group: np.ndarray,
     rows, columns = pairs.sum(axis=1), pairs.sum(axis=0)
     after = np.log((pairs + SMOOTHING) / (rows[:, None] + SMOOTHING * CLASSES)).T
     before = np.log((pairs + SMOOTHING) / (columns + SMOOTHING * CLASSES))
-    fit = np.concatenate([after, before])[:, :-1]
+    fit = np.concatenate([after, after, before, before])[:, :-1]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, totals = ["word", "n", "class", "beside"], np.zeros((CLASSES, sides + CLASSES), np.int64)
+
+        def fitted(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+            n = counts[:, :side].sum(axis=1).astype(np.int64)
+            best = np.argmax(counts @ fit, axis=1).astype(np.int32)
+            np.add.at(totals[:, :sides], best, counts.astype(np.int64))
+            groups = np.array([ending_group(word) for word in words.to_pylist()], np.int64)
+            np.add.at(totals, (best, sides + group[groups]), n)
+            return pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(best), pa.nulls(len(n), pa.int32())], names=names)
+
+        last, held = None, None  # the rows of a word may go on in the next batch
         for batch in batches:
-            around = batch.column(1)
+            words, around = batch.column(0), batch.column(1)
+            if not len(words):
+                continue
+            first = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
             packed = around.flatten().to_numpy()
-            row = np.repeat(np.arange(len(around)), np.diff(around.offsets.to_numpy()))
-            counts = np.bincount(row * sides + packed % sides, packed // sides, len(around) * sides).reshape(-1, sides)
-            n = counts[:, :CLASSES].sum(axis=1).astype(np.int64)
-            best = np.argmax(counts @ fit, axis=1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(best)], names=["word", "n", "class"])
+            row = np.repeat(np.cumsum(first) - 1, np.diff(around.offsets.to_numpy()))
+            counts = np.bincount(row * sides + packed % sides, packed // sides, first.sum() * sides).reshape(-1, sides)
+            if last is not None and last.equals(words[0]):
+                counts[0] += held
+            elif last is not None:
+                yield fitted(pa.array([last.as_py()], pa.binary()), held[None])
+            distinct = words.filter(pa.array(first))
+            yield fitted(distinct[:-1], counts[:-1])
+            last, held = distinct[-1], counts[-1]
+        if last is not None:
+            yield fitted(pa.array([last.as_py()], pa.binary()), held[None])
+        # The task's sums per class come as rows without a word.
+        own, beside = np.nonzero(totals)
+        columns = [pa.array(x.astype(np.int32)) for x in (own, beside)]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(own), pa.binary()), pa.array(totals[own, beside]), *columns], names=names)
 
     found = texts.select("text").mapInArrow(count, "word binary, around array<long>")
-    merged = found.groupBy("word").agg(F.flatten(F.collect_list("around")).alias("around"))
-    return materialize(merged.mapInArrow(choose, "word binary, n long, class int"), "word-classes")
+    by_word = found.repartition("word").sortWithinPartitions("word")
+    chosen = materialize(by_word.mapInArrow(choose, "word binary, n long, class int, beside int"), "word-classes")
+    summed = chosen.where("word is null").groupBy("class", "beside").agg(F.sum("n").alias("n")).toPandas()
+    neighbours = np.zeros((CLASSES, sides + CLASSES))
+    neighbours[summed["class"], summed["beside"]] = summed["n"]
+    return chosen.where("word is not null").select("word", "n", "class"), neighbours
+
+
+def class_bigrams(bigrams: np.ndarray, group: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, with every word in the class learnt for it.
+
+    Exact wherever one of two words was moved one by one.  Of two others the second one's
+    group is known, and its class is spread as the words of that group are.
+    """
+    single = np.eye(CLASSES)[group]
+    single[CLUSTERED_WORDS:END] = 0
+    followed, before_group, preceded, _, from_group = np.split(neighbours, 5, axis=1)
+    spread = from_group.T / np.maximum(from_group.sum(axis=0), 1)[:, None]
+    return single.T @ bigrams @ single + followed + preceded.T + before_group @ spread
 
 
 #: Added in a path to the class of a word that is still to be looked up.
@@ -238,36 +286,21 @@ class ClassModel:
         bigrams = count_bigrams(texts, items)
         self.group = exchange(bigrams)
         member = np.eye(CLASSES)[self.group]
-        self.learnt = learn_classes(texts, items, self.group, member.T @ bigrams @ member)
+        self.learnt, neighbours = learn_classes(texts, items, self.group, member.T @ bigrams @ member)
+        pairs = class_bigrams(bigrams, self.group, neighbours)
         self.classes = {word: int(self.group[i]) for word, i in clustered.items()}
-        kinds = np.bincount([*self.classes.values(), CLASSES - 1], minlength=CLASSES)
-        for found, n in self.learnt.groupBy("class").count().collect():  # at most CLASSES rows
-            kinds[found] += n
+        # What each class emits: its words' counts, smoothed, and one more word for those never seen.
+        size = np.full(CLASSES, SMOOTHING)
+        size[CLASSES - 1] += self.ends + SMOOTHING
+        for word, n in self.common[:CLUSTERED_WORDS]:
+            size[self.classes[word]] += n + SMOOTHING
+        for found, n in self.learnt.groupBy("class").agg(F.sum(F.col("n") + SMOOTHING)).collect():  # at most CLASSES rows
+            size[found] += n
+        self.class_size = np.log10(size)
         if len(self.common) > len(clustered):
             others = self.learnt.where(F.col("n") >= self.common[-1][1]).toPandas()  # at most COMMON_WORDS rows
             self.classes |= zip(map(bytes, others["word"]), others["class"].tolist())
-        pairs = self._class_bigrams(texts)
         self.transition = np.log10((pairs + SMOOTHING) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
-        # One more word in every class stands for those never seen.
-        self.class_size = np.log10(pairs.sum(axis=0) + SMOOTHING * (kinds + 1))
-
-    def _class_bigrams(self, texts: DataFrame) -> np.ndarray:
-        """How often each class follows each other one."""
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = np.zeros(CLASSES * CLASSES, np.int64)
-            for batch in batches:
-                for path, places, classes in zip(batch["path"], batch["places"], batch["found"]):
-                    path = _completed(path, places, classes)
-                    counts += np.bincount(path[:-1] * CLASSES + path[1:], minlength=CLASSES * CLASSES)
-            pairs = np.flatnonzero(counts)
-            yield pd.DataFrame({"pair": pairs, "n": counts[pairs]})
-
-        paths = self._looked_up(self._scan(texts, [])).select("path", "places", "found")
-        summed = paths.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-        table = np.zeros(CLASSES * CLASSES)
-        table[summed["pair"].to_numpy(np.int64)] = summed["n"]
-        return table.reshape(CLASSES, CLASSES)
 
     def _looked_up(self, scan: DataFrame) -> DataFrame:
         """Adds what is known of each text's rarer words: _known, _weight, their places and classes."""

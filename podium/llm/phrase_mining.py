@@ -47,7 +47,7 @@ _SAMPLE, _LOWERED = 1 / 8, 0.8
 #: Bits of the bitmap of proposed runs: 2**27 bits are 16 MB.
 _BITS = 27
 #: Tokens counted at once.
-_TOKENS = 750_000
+_TOKENS = 300_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(

@@ -17,9 +17,8 @@ every chain between its parts is missed.
 Scale: equal sets meet once.  Documents already linked, directly or through others, are
 not compared again, so a large group of near copies collapses onto a few pivots instead
 of producing all its pairs.  Full sets are confirmed in rounds, each document's closest
-partners first, since most other pairs are linked by then.  What counts as a small node
-grows with the depth, and nodes that stay mixed to the end are compared exhaustively,
-not cut.
+partners first, since most other pairs are linked by then, and no pair twice.  Nodes that
+stay large and mixed to the greatest depth are compared exhaustively, not cut.
 
 Defined results for unusual rows: null, empty and blank texts have an empty set and are
 linked with nothing; fewer than three words are one shingle; rows without an id are
@@ -41,16 +40,15 @@ from podium.operators.components import smallest_in_component
 from podium.session import materialize
 
 _WORDS = 3
-_TREES, _DEPTH = 12, 4
+_TREES, _DEPTH = 12, 8
 #: Minwise elements kept for dealing, and bits of a sketch, each from an order of its own.
 _ORDERS, _BITS = 64, 128
 #: Similar sets differ in 9.6 bits on average, with a deviation of 3.
 _MOST_BITS = 24
-#: Members of a node outside its largest linked group up to which it is compared exhaustively:
-#: so many at first, and so many times more with every further depth.
-_SMALL, _GROWTH = 20, 8
+#: Members of a node outside its largest linked group up to which it is compared exhaustively.
+_SMALL = 20
 #: Partners of a document confirmed per round; the last round takes all that are left.
-_ROUNDS = (2, 32, None)
+_ROUNDS = (3, None)
 #: Pairs confirmed by one task, those of one large group and those of many small ones.
 _GROUP_PAIRS, _PAIRS = 30_000, 3_000
 
@@ -158,7 +156,7 @@ def _nodes(members: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
         .agg(F.sum("part").alias("size"), F.max("part").alias("most"), F.min("turn").alias("turn"))
         .where("most < size")
     )
-    large = (F.col("size") - F.col("most") > _SMALL * _GROWTH ** (depth - 1)) & F.lit(depth < _DEPTH)
+    large = (F.col("size") - F.col("most") > _SMALL) & F.lit(depth < _DEPTH)
     minor = parts.select("key", "group", "part").join(nodes, "key")
     return labelled.join(minor, ["key", "group"]).select(
         *labelled.columns,
@@ -182,11 +180,12 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unlinked(pairs: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
-    """The pairs whose groups still differ; of each x only the ``most`` closest ones."""
+def _unlinked(pairs: DataFrame, groups: DataFrame, tried: DataFrame, most: int | None) -> DataFrame:
+    """The pairs not tried yet whose groups still differ; of each x only the ``most`` closest ones."""
     group_x = F.coalesce("group_x", "x")
     left = (
-        pairs.join(groups.toDF("x", "group_x"), "x", "left")
+        pairs.join(tried, ["x", "y"], "left_anti")
+        .join(groups.toDF("x", "group_x"), "x", "left")
         .join(groups.toDF("y", "group_y"), "y", "left")
         .where(group_x != F.coalesce("group_y", "y"))
         .select("x", "y", "bits", group_x.alias("group"))
@@ -222,7 +221,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     trees = F.posexplode(F.slice("first", 1, _TREES)).alias("tree", "element")
     members = sets.select(trees, "id", "n", "s1", "s2").select(F.xxhash64("tree", "element").alias("key"), "id", "n", "s1", "s2")
     links = texts.sparkSession.createDataFrame([], f"x {id_type}, y {id_type}")
-    groups, compared = links.toDF("id", "low"), None
+    groups, tried, compared = links.toDF("id", "low"), links, None
     for depth in range(1, _DEPTH + 1):
         nodes = materialize(_nodes(members, groups, depth), "nodes")
         pairs = materialize(_candidates(nodes, percent), "candidates")
@@ -231,9 +230,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             ids = pairs.select("x").union(pairs.select("y")).union(large.select("id")).distinct().toDF("doc_id")
             compared = materialize(texts.join(ids, "doc_id"), "compared-texts")
         for most in _ROUNDS:
-            unlinked = materialize(_unlinked(pairs, groups, most), "unlinked")
+            unlinked = materialize(_unlinked(pairs, groups, tried, most), "unlinked")
             if unlinked.isEmpty():
                 break
+            tried = tried.union(unlinked.select("x", "y")).union(unlinked.select("y", "x"))
             found = materialize(_confirm(unlinked, compared, percent), "links")
             if not found.isEmpty():
                 links = links.union(found)
