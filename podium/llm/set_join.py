@@ -242,4 +242,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             break
         members = _deal(large, sets)
     joined = described.join(sets.select("digest", "id"), "digest", "left").join(groups, "id", "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("low", "id", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("low", "id", "doc_id"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"))
