@@ -406,7 +406,7 @@ def load_once_ingest(spark, source_dir):
         spark, table_stream_path(source_dir, "feed_lines"), f"{root}/raw", f"{root}/loaded_files", f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    return streams.read_ingested_raw(spark, f"{root}/raw")
+    return streams.read_ingested_raw(spark, f"{root}/raw", f"{root}/loaded_files")
 
 
 def dim_athlete_upsert(spark, source_dir):

@@ -169,13 +169,15 @@ def start_load_once_ingest(
 ) -> StreamingQuery:
     """Loads each delivered file name at most once, across reruns and restarts.
 
-    The ledger of loaded names is a table written beside the raw rows, one
+    The ledger of loaded names is a table written after the raw rows, one
     partition per micro-batch; a file name that another micro-batch has entered is
-    skipped, and a replayed micro-batch overwrites its own partitions.
+    skipped, and a replayed micro-batch overwrites its own partitions.  Raw rows count
+    once the ledger names their micro-batch, so those of a stop in between are never read.
 
-    A file must arrive whole.  One whose first lines are missing, or that leaves a
-    gap, is held back without an entry.  If lines arrive that a loaded file did not
-    have, the stream stops with an error, since part of that file is missing.
+    A file may arrive in parts.  While its first lines are missing, or there is a gap,
+    its lines wait in a table beside the ledger, and it is judged again when more
+    arrive.  If lines arrive beyond the end of a loaded file, the stream stops with an
+    error, since part of that file is missing.
     """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
     lines = read_stream(spark, lines_path, LINES_SCHEMA, max_files_per_trigger)
@@ -186,14 +188,20 @@ def start_load_once_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name(spark, checkpoint, batch_id)
         seen = _other_batches(spark, ledger_path, ledger_schema, name).select("file_name", "lines")
-        files = batch.groupBy("file_name").agg(
+        waiting_path, place = f"{ledger_path.rstrip('/')}-waiting", ["file_name", "line_no"]
+        waiting = _other_batches(spark, waiting_path, LINES_SCHEMA, name).select(batch.columns)
+        waiting = waiting.join(batch.select("file_name").distinct(), "file_name", "left_semi").dropDuplicates(place)
+        lines = batch.unionByName(waiting.join(batch.select(place), place, "left_anti"))
+        files = lines.groupBy("file_name").agg(
             F.max("line_no").alias("last"), F.count_distinct("line_no").alias("present")
         )
         longer = files.join(seen, "file_name").where("last > lines").select("file_name").first()
         if longer is not None:
             raise ValueError(f"{longer[0]} was loaded before all of its lines had arrived")
         whole = files.where("last = present").join(seen, "file_name", "left_anti")
-        fresh = batch.join(whole.select("file_name"), "file_name", "left_semi")
+        fresh = lines.join(whole.select("file_name"), "file_name", "left_semi")
+        held = files.where("last <> present").join(seen, "file_name", "left_anti")
+        _overwrite_batch(batch.join(held.select("file_name"), "file_name", "left_semi"), waiting_path, name)
         _overwrite_batch(raw_rows_from_lines(fresh, clock()), raw_path, name)
         _overwrite_batch(whole.select("file_name", F.col("last").alias("lines")), ledger_path, name)
 
@@ -201,9 +209,12 @@ def start_load_once_ingest(
     return _run(writer, once)
 
 
-def read_ingested_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+def read_ingested_raw(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
+    """The raw rows of all micro-batches that the ledger of loaded files names."""
     full = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-    return spark.read.schema(full).parquet(raw_path).select(*FEED_COLUMNS, "loaded_at")
+    finished = spark.read.schema(f"file_name string, {BATCH_COLUMN} string").parquet(ledger_path).select(BATCH_COLUMN)
+    raw = spark.read.schema(full).parquet(raw_path)
+    return raw.join(finished.distinct(), BATCH_COLUMN, "left_semi").select(*FEED_COLUMNS, "loaded_at")
 
 
 def start_dim_athlete_upsert(

@@ -125,7 +125,7 @@ def test_load_once_ingest_loads_each_file_once(spark):
     lines.where(F.col("file_name").isin(names[:half])).coalesce(1).write.parquet(f"{src}/c")
     run()
     run()
-    got = streams.read_ingested_raw(spark, f"{root}/raw").drop("loaded_at")
+    got = streams.read_ingested_raw(spark, f"{root}/raw", f"{root}/ledger").drop("loaded_at")
     wh = Warehouse(spark, f"{root}/batch")
     from podium.plans.jobs import ingest_feed_lines
 
@@ -145,7 +145,7 @@ def test_load_once_with_a_new_checkpoint_and_a_split_file(spark):
         streams.start_load_once_ingest(
             spark, f"{root}/lines/*/*.parquet", f"{root}/raw", f"{root}/ledger", f"{root}/{checkpoint}"
         ).awaitTermination()
-        return streams.read_ingested_raw(spark, f"{root}/raw").count()
+        return streams.read_ingested_raw(spark, f"{root}/raw", f"{root}/ledger").count()
 
     land([("a", 1, "athlete_id"), ("a", 2, "A1"), ("b", 2, "A2")], "first")
     assert run("one") == 1  # file b lacks its header and waits
@@ -153,3 +153,39 @@ def test_load_once_with_a_new_checkpoint_and_a_split_file(spark):
     land([("a", 3, "A3")], "second")
     with pytest.raises(Exception, match="before all of its lines"):
         run("two")
+
+
+def test_load_once_with_a_late_header_a_gap_and_a_stop(spark, monkeypatch):
+    # Made-up delivered files of one column.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(rows, name):
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        lines.coalesce(1).write.parquet(f"{root}/lines/{name}")
+
+    def run(checkpoint):
+        streams.start_load_once_ingest(
+            spark, f"{root}/lines/*/*.parquet", f"{root}/raw", f"{root}/ledger", f"{root}/{checkpoint}"
+        ).awaitTermination()
+        rows = streams.read_ingested_raw(spark, f"{root}/raw", f"{root}/ledger").collect()
+        return sorted(r["athlete_id"] for r in rows)
+
+    land([("late", 2, "A1"), ("late", 3, "A2"), ("gap", 1, "athlete_id"), ("gap", 3, "B2"), ("all", 1, "athlete_id"), ("all", 2, "C1")], "a")
+    assert run("one") == ["C1"]
+    land([("late", 1, "athlete_id"), ("late", 3, "A2")], "b")
+    assert run("one") == ["A1", "A2", "C1"]
+    land([("gap", 2, "B1")], "c")
+
+    write = streams._overwrite_batch
+
+    def stopped(rows, path, name):
+        if path.endswith("/ledger"):
+            raise RuntimeError("stopped before the ledger was written")
+        write(rows, path, name)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(streams, "_overwrite_batch", stopped)
+        with pytest.raises(Exception, match="stopped before"):
+            run("one")
+    assert run("two") == ["A1", "A2", "B1", "B2", "C1"]
+    assert run("one") == ["A1", "A2", "B1", "B2", "C1"]
