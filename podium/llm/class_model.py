@@ -47,6 +47,7 @@ SMOOTHING = 0.5
 #: Rounds of exchanges at most.
 ROUNDS = 10
 _WORDS_AT_ONCE = 300_000
+_TEXTS_AT_ONCE = 2_500
 
 
 def ending_group(word: bytes) -> int:
@@ -186,10 +187,11 @@ def learn_classes(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item = _Items(shared.value)
-        for batch in batches:
+        columns = (batch.column(0) for batch in batches)
+        for some in (column[at : at + _TEXTS_AT_ONCE] for column in columns for at in range(0, len(column), _TEXTS_AT_ONCE)):
             number: dict = {None: 0}
             tokens = [0]
-            for text in batch.column(0):
+            for text in some:
                 tokens += [number.setdefault(word, len(number)) for word in (text.as_py() or b"").lower().split()]
                 tokens.append(0)
             own = np.array([END, *(item[word] for word in number if word is not None)])
