@@ -9,9 +9,13 @@ piece is at least as long as anything else that could fill the gap.  Best fit, l
 first, places the rest.  The plan assigns runs of equally long pieces to runs of
 sequences; Spark numbers the pieces of each length and looks their places up.
 
+``pack`` mixes all documents for the fewest sequences.  ``pack_in_order`` is for documents
+that lie in training order: it packs short stretches of them one by one, which keeps
+that order and shuffles nothing.
+
 Defined results for unusual rows: a null or empty text is one piece holding only
 the end token; repeated rows are packed one by one; an empty table gives an empty
-result.
+result.  Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -21,13 +25,16 @@ import json
 import os
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.session import materialize
@@ -42,6 +49,8 @@ LONG_SPACE = re.compile(f"[{_SPACE}]{{100000,}}(?![^{_SPACE}])")
 
 END_TOKEN = 2
 MAX_TOKENS = 1024
+#: Tokens after which a stretch of documents in training order is packed.
+STRETCH_TOKENS = 2_000_000
 
 
 @lru_cache(maxsize=2)
@@ -84,6 +93,26 @@ def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _cut(encoder: tiktoken.Encoding, text: str, size: int) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """The pieces of a document, as in ``_PIECE``; the first one takes what does not fill a whole sequence."""
+    ids = np.array([*token_ids(encoder, text), END_TOKEN], np.int32)
+    start = 0
+    for piece, end in enumerate(range(len(ids) % size or size, len(ids) + 1, size)):
+        part = ids[start:end]
+        yield piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), part
+        start = end
+
+
+def _batch(fields: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())], names=list(fields))
+
+
+_PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+_IDS = {"ids": pa.list_(pa.int32())}
+_PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+
+
 def cut_documents(
     docs: DataFrame,
     ranks_file: str | None = None,
@@ -92,28 +121,22 @@ def cut_documents(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32 and, on request, the ``ids``.
+    """One row per piece: doc_id, piece, start, length, ids_crc32 and, on request, the ``ids``."""
+    schema = _PIECE_SCHEMA + ", ids array<int>" * with_ids
+    fields = _PIECE | _IDS if with_ids else _PIECE
 
-    The first piece of a cut document takes what does not fill a whole sequence.
-    """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(ranks_file or default_ranks_file())
         for batch in batches:
-            rows = []
-            for doc_id, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*token_ids(encoder, content), END_TOKEN], "<u4")
-                first = len(ids) % max_tokens or max_tokens
-                for piece, end in enumerate(range(first, len(ids) + 1, max_tokens)):
-                    start = max(0, end - max_tokens) if piece else 0
-                    part = ids[start:end]
-                    row = (doc_id, piece, start, len(part), zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype("int32")) if with_ids else row)
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+            rows = [
+                (doc_id, *piece)[: len(fields)]
+                for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["text"])
+                for piece in _cut(encoder, content.as_py(), max_tokens)
+            ]
+            yield _batch(fields, rows)
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return chosen.mapInPandas(cut, schema)
+    return chosen.mapInArrow(cut, schema)
 
 
 class _Plan:
@@ -205,6 +228,14 @@ def plan_sequences(counts: dict[int, int], size: int = MAX_TOKENS) -> tuple[np.n
     return np.array(sorted(plan.runs), np.int64).reshape(-1, 5), plan.sequences
 
 
+def _places(runs: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, each given by its length and its number among those of that length."""
+    # Lengths and piece numbers as one sortable key: a length is below 2**20, a number below 2**43.
+    run = runs[np.searchsorted((runs[:, 0] << 43) + runs[:, 1], (length << 43) + number, side="right") - 1]
+    place, each = number - run[:, 1], run[:, 3]
+    return run[:, 2] + place // each, run[:, 4] + place % each * length
+
+
 def pack(pieces: DataFrame, size: int = MAX_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` each one goes to and its ``offset`` there.
 
@@ -224,20 +255,81 @@ def pack(pieces: DataFrame, size: int = MAX_TOKENS) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def find(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-        length, number = lengths.to_numpy(), numbers.to_numpy()
-        # Lengths and piece numbers as one sortable key: a length is below 2**20, a number below 2**43.
-        run = runs[np.searchsorted((runs[:, 0] << 43) + runs[:, 1], (length << 43) + number, side="right") - 1]
-        place = number - run[:, 1]
-        each = run[:, 3]
-        return pd.DataFrame(
-            {"sequence_id": run[:, 2] + place // each, "offset": run[:, 4] + place % each * length}
-        )
+        sequence, offset = _places(runs, lengths.to_numpy(), numbers.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     placed = numbered.withColumn("_place", find("length", F.col("_before") + F.col("_row")))
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
+def _stored_place(docs: DataFrame) -> Column:
+    """Numbers that ascend in the order in which the rows were written, by one within a file.
+
+    A scan deals files to tasks by size, so for a table that Spark wrote the order comes from
+    the numbers in its file names.  Other DataFrames are taken in the order of their partitions.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    number = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(number, F.lit(0)), 40) + file["row_index"]
+
+
+def _pack_stretch(pieces: list[tuple], size: int) -> Iterator[tuple]:
+    """Adds sequence and offset to pieces, whose last field is their ids."""
+    length = np.array([len(piece[-1]) for piece in pieces])
+    order = np.argsort(length, kind="stable")
+    ordered, number = length[order], np.empty_like(length)
+    number[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered)
+    runs, _ = plan_sequences(Counter(length.tolist()), size)
+    for piece, sequence, offset in zip(pieces, *_places(runs, length, number)):
+        yield sequence, offset, *piece
+
+
+def pack_in_order(
+    docs: DataFrame,
+    ranks_file: str | None = None,
+    size: int = MAX_TOKENS,
+    stretch_tokens: int = STRETCH_TOKENS,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Packs documents that lie in training order, stretch by stretch, with the ``ids`` of every piece.
+
+    A sequence is known by its ``stretch`` and its ``sequence_id`` there; stretches ascend in
+    training order.  So does ``place``, which also tells copies of a document apart.
+    """
+    fields = dict.fromkeys(("stretch", "sequence_id", "offset", "place"), pa.int64()) | _PIECE | _IDS
+    schema = f"stretch long, sequence_id long, offset long, place long, {_PIECE_SCHEMA}, ids array<int>"
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(ranks_file or default_ranks_file())
+        held, tokens, last = [], 0, None
+        packed = lambda: _batch(fields, [(held[0][0], *row) for row in _pack_stretch(held, size)])
+        for batch in batches:
+            for place, doc_id, content in zip(batch["place"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
+                if held and (tokens >= stretch_tokens or place != last + 1):
+                    yield packed()
+                    held, tokens = [], 0
+                pieces = [(place, doc_id, *piece) for piece in _cut(encoder, content.as_py(), size)]
+                held += pieces
+                tokens += sum(len(piece[-1]) for piece in pieces)
+                last = place
+        if held:
+            yield packed()
+
+    chosen = docs.select(
+        _stored_place(docs).alias("place"),
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.coalesce(text, F.lit("")).alias("text"),
+    )
+    return chosen.mapInArrow(pack_rows, schema)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
-    """The sequences themselves, from packed pieces with their ids: sequence_id and ids."""
+    """The sequences themselves, from packed pieces with their ids: sequence_id, any ``stretch``, and ids."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+    sequence = [c for c in ("stretch", "sequence_id") if c in packed.columns]
+    return packed.groupBy(*sequence).agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))

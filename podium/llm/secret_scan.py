@@ -4,7 +4,8 @@ Strong findings stand on their own: an assignment to a password-like name, an
 access key id, a long hexadecimal string.  Weak candidates are common in clean
 text too: an account name, a long random-looking string, a service address.  A
 weak candidate is reported only when the parts that complete it, an identifier,
-a secret and an address, lie close to each other in one text.
+a secret and an address, lie close to each other in one text.  No character counts
+for two parts: a long account name is not its own secret.
 
 Each text is scanned whole in the task that reads it, so nothing is shuffled.
 Parts are linked by an interval join over their sorted positions.
@@ -41,8 +42,8 @@ _ACCOUNT = re.compile(
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}")
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.]{1,20}://[^\s"'<>|]+""")
 
-#: The part that each kind plays in a credential.
-_ROLE = {"access": 0, "account": 0, "assign": 1, "hex": 1, "random": 1, "endpoint": 2}
+#: The part that each kind plays in a credential.  Of findings that overlap, the kind listed first is a part.
+_ROLE = {"access": 0, "assign": 1, "hex": 1, "account": 0, "random": 1, "endpoint": 2}
 
 
 def _within(parts: tuple[list[int], list[int]], start: int, end: int, gap: int) -> bool:
@@ -77,14 +78,16 @@ def _completed(strong: list[tuple], weak: list[tuple]) -> list[tuple]:
     An identifier needs a secret and a secret an identifier; an address needs both.
     """
     intervals = lambda found: (sorted(f[1] for f in found), sorted(f[2] for f in found))
-    parts = [intervals([f for f in strong + weak if _ROLE[f[0]] == role]) for role in range(2)]
+    apart = []
+    for role_kind in _ROLE:
+        taken = intervals(apart + strong if role_kind in WEAK else apart)
+        apart += [f for f in strong + weak if f[0] == role_kind and not _within(taken, f[1], f[2], -1)]
+    parts = [intervals([f for f in apart if _ROLE[f[0]] == role]) for role in range(2)]
     needed = {0: (1,), 1: (0,), 2: (0, 1)}
-    known = intervals(strong)
     return [
         (kind, start, end)
-        for kind, start, end in weak
-        if not _within(known, start, end, -1)
-        and all(_within(parts[role], start, end, SCOPE) for role in needed[_ROLE[kind]])
+        for kind, start, end in apart
+        if kind in WEAK and all(_within(parts[role], start, end, SCOPE) for role in needed[_ROLE[kind]])
     ]
 
 

@@ -128,6 +128,38 @@ def test_secrets(spark):
     assert masked == 'say [secret]" now'
 
 
+def test_parts_of_a_credential_do_not_overlap():
+    # Made-up credentials; each string below would be two parts at once.
+    assert secret_scan.find_secrets("login: JohnSmithFromLondon2024") == []
+    key = "AKIA" + "Q7" * 8
+    assert secret_scan.find_secrets(f"{key} https://db.example.com") == [("access", 0, 20)]
+    assert secret_scan.find_secrets(f"token={key} https://db.example.com") == [("assign", 0, 26), ("access", 6, 26)]
+
+
+def test_secrets_against_direct_search():
+    # Made-up credentials between ordinary words.
+    rng = random.Random(5)
+    parts = ["user=anna", "login: Zk3xY7Zk3xY7Zk3xY7Zk3xY7", "Ab1" * 8, "token=abcdef", "AKIA" + "Z9" * 8, "0a" * 13]
+    parts += ["https://db.example.com/x", "https://u.example.com?" + "Qw3" * 9, "plain words here " * 12]
+    patterns = {"account": secret_scan._ACCOUNT, "random": secret_scan._RANDOM, "endpoint": secret_scan._ENDPOINT}
+    for _ in range(400):
+        text = " ".join(rng.choices(parts, k=rng.randint(1, 7)))
+        got = secret_scan.find_secrets(text)
+        strong = [f for f in got if f[0] in secret_scan.STRONG]
+        near = lambda f, g, gap: f[1] <= g[2] + gap and g[1] <= f[2] + gap
+        apart = []
+        for kind in ("access", "assign", "hex", *patterns):
+            weak = kind in patterns
+            found = [(kind, *m.span()) for m in patterns[kind].finditer(text)] if weak else [f for f in strong if f[0] == kind]
+            others = apart + strong * weak
+            apart += [f for f in found if not any(near(f, g, -1) for g in others)]
+        identifiers = [f for f in apart if f[0] in ("access", "account")]
+        secrets = [f for f in apart if f[0] in ("assign", "hex", "random")]
+        needed = {"account": [secrets], "random": [identifiers], "endpoint": [identifiers, secrets]}
+        expected = {f for f in apart if f[0] in needed and all(any(near(f, g, 300) for g in n) for n in needed[f[0]])}
+        assert set(got) - set(strong) == expected
+
+
 def test_fingerprints_and_groups(docs, rows, no_docs):
     got = by_id(simhash.near_duplicates(docs))
     prints = {i: simhash.fingerprint_of((t or "").encode(), 4) for i, t, *_ in rows}
@@ -171,6 +203,38 @@ def test_packing(docs, rows, no_docs):
     assert packing.pack(packing.cut_documents(no_docs)).count() == 0
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_packing_keeps_the_training_order(spark, no_docs, tmp_path, stored):
+    big = 2**60 + 1
+    rows = [(i % 90 if i % 7 else None, prose(i, 3000 if i % 50 == 3 else i % 40)) for i in range(300)] + [(big, None), (big, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    if stored:  # several files, the later ones larger, so that a scan reads them first
+        path = str(tmp_path / "docs")
+        ordered = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], "n long, doc_id long, text string")
+        ordered.repartitionByRange(4, "n").sortWithinPartitions("n").drop("n").write.parquet(path)
+        docs = spark.read.parquet(path)
+    packed = packing.pack_in_order(docs, stretch_tokens=5000).collect()
+    encoder = packing.load_encoder(packing.default_ranks_file())
+    texts = {}
+    for r in sorted(packed, key=lambda r: (r["place"], r["piece"])):
+        place, ids = texts.setdefault(r["place"], (r["doc_id"], []))
+        assert r["start"] == len(ids)
+        ids += r["ids"]
+    assert [(i, encoder.decode(ids[:-1])) for i, ids in texts.values()] == [(i, t or "") for i, t in rows]
+    stretches = {}
+    for r in packed:
+        stretches.setdefault(r["stretch"], []).append(r["place"])
+    spans = [(min(p), max(p)) for _, p in sorted(stretches.items())]
+    assert len(spans) > 5 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    sequences = {}
+    for r in packed:
+        sequences.setdefault((r["stretch"], r["sequence_id"]), []).append((r["offset"], len(r["ids"])))
+    for parts in sequences.values():
+        ends = [o + n for o, n in sorted(parts)]
+        assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
+    assert packing.pack_in_order(no_docs).count() == 0
+
+
 def test_tokens_are_those_of_the_vocabulary_file():
     tokenizer = Tokenizer.from_file(packing.default_ranks_file().replace(".tiktoken", ".json"))
     encoder = packing.load_encoder(packing.default_ranks_file())
