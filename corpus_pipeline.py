@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenises the documents and packs them into training sequences; each piece comes with its token ``ids``."""
-    return packing.pack(materialize(packing.cut_documents(docs, with_ids=True), "pieces"))
+    """Tokenises the documents and packs them into training sequences, in training order, with all token ``ids``."""
+    return packing.pack_in_order(docs)
 
 
 STAGES = [
