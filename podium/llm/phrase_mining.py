@@ -5,12 +5,14 @@ hardly any run is frequent.  Toivonen's sampling avoids that:
 
 1. A sample of the documents proposes the runs that look frequent, with a lowered
    threshold.
-2. One pass over all documents counts the proposed runs and their negative border,
-   exactly: a run is counted where the runs without its first and without its last
-   word were both proposed.  All single words are counted.
-3. A border run that turns out frequent means that longer runs were overlooked.
-   A further pass then counts just what these runs open up, of any length, which closes
-   the search: each part of a frequent run is frequent and so is found before it.
+2. One pass over all documents counts the proposed runs and their negative border: a
+   run is counted where the runs without its first and without its last word were both
+   proposed.  All single words are counted.  Border runs, nearly all of them rare, are
+   counted by a 64-bit hash instead of their words, since they are most of what is shuffled.
+3. A border run that turns out frequent was overlooked, and longer runs may have been too.
+   A further pass then counts, word by word, these runs and what they open up, of any
+   length, which closes the search: each part of a frequent run is frequent and so is
+   found before it.  Runs that share a hash are told apart here.
 
 Every run that occurs often enough is thus counted over all documents, whatever the
 sample held.
@@ -175,15 +177,17 @@ def _propose(texts: DataFrame, min_count: int) -> np.ndarray:
     return bitmap
 
 
-def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """(lang, size, phrase, n) of the proposed runs and their border, without those counted ``before``.
+def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None, min_count: int) -> DataFrame:
+    """(run, hashed, n) of the frequent ones among the proposed runs and their border.
 
-    The number of all words of a language comes as the phrase of size 0.
+    A run is its language, a line end and its words; the run without words counts all words
+    of its language.  Border runs have a hash instead.  With ``before``, the runs proposed in
+    the first pass, only others are counted, and what they open up, all as words.
     """
     sent = [_send(texts.sparkSession, bitmap) for bitmap in (proposed, before) if bitmap is not None]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "size", "phrase", "n"]
+        names = ["run", "hashed", "n"]
         maps = [_unpack(s) for s in sent]
         for lang, tokens in _chunks(batches):
             known = [None] * len(maps)
@@ -203,37 +207,26 @@ def _count(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) ->
                 _, first, code, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
                 codes = np.zeros(len(tokens.at), np.int64)
                 codes[at] = code
-                if before is None and size == 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in ([lang], [0], [""], [len(at)])], names=names)
-                if before is not None:
-                    new = ~counted[1][at[first]]
-                    first, n = first[new], n[new]
                 starts = at[first]
+                spelt = known[0][starts]
+                if before is None:
+                    border = (hashed[starts[~spelt]] * _MIX).view(np.int64)
+                    columns = [pa.nulls(len(border), pa.string()), pa.array(border), pa.array(n[~spelt])]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    if size == 1:
+                        columns = [pa.array([f"{lang}\n"]), pa.nulls(1, pa.int64()), pa.array([len(at)])]
+                        yield pa.RecordBatch.from_arrays(columns, names=names)
+                else:
+                    spelt &= ~known[1][starts]
+                starts, n = starts[spelt], n[spelt]
                 words = [tokens.words.take(pa.array(tokens.at[starts + i])) for i in range(size)]
                 phrases = words[0] if size == 1 else pc.binary_join_element_wise(*words, " ")
-                columns = [pa.repeat(lang, len(n)), pa.repeat(size, len(n)), phrases, pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    counts = texts.mapInArrow(count, "lang string, size long, phrase string, n long")
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _overlooked(frequent: DataFrame, proposed: np.ndarray) -> DataFrame:
-    """The bits of frequent runs that were not proposed, though longer runs may contain them."""
-    sent = _send(frequent.sparkSession, proposed)
+                runs = pc.binary_join_element_wise(lang, phrases, "\n")
+                yield pa.RecordBatch.from_arrays([runs, pa.nulls(len(n), pa.int64()), pa.array(n)], names=names)
 
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _unpack(sent)
-        for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
-                *_, hashed = (h for _, inside, h in _Tokens([phrase.encode()], lang).runs() if len(inside))
-                found.append(_bit(hashed))
-            bits = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(bits[~_has(known, bits)].astype(np.int32))], names=["bit"])
-
-    runs = frequent.where(F.col("size").between(1, MAX_WORDS - 1)).select("lang", "phrase")
-    return runs.mapInArrow(missing, "bit int")
+    counts = texts.mapInArrow(count, "run string, hashed long, n long")
+    sums = counts.groupBy("run", "hashed").agg(F.sum("n").alias("n"))
+    return materialize(sums.where((F.col("n") >= min_count) | F.col("run").endswith("\n")), "frequent-runs")
 
 
 def frequent_runs(docs: DataFrame, min_count: int = 100) -> DataFrame:
@@ -243,15 +236,15 @@ def frequent_runs(docs: DataFrame, min_count: int = 100) -> DataFrame:
     """
     texts = _texts(docs)
     proposed = _propose(texts, min_count)
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        return materialize(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "frequent-runs")
-
-    found = frequent(_count(texts, proposed, None))
-    overlooked = _bitmap(_overlooked(found, proposed))
-    if not overlooked.any():
-        return found
-    return found.unionByName(frequent(_count(texts, proposed | overlooked, proposed)))
+    found = _count(texts, proposed, None, min_count)
+    border = found.where("run is null").select(F.shiftrightunsigned("hashed", 64 - _BITS).cast("int").alias("bit"))
+    overlooked = _bitmap(border)
+    if overlooked.any():
+        found = found.union(_count(texts, proposed | overlooked, proposed, min_count))
+    phrase = F.substring_index("run", "\n", -1)
+    lang = F.left("run", F.length("run") - F.length(phrase) - 1)
+    size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).cast("long")
+    return found.where("run is not null").select(lang.alias("lang"), size.alias("size"), phrase.alias("phrase"), "n")
 
 
 def _part(words: str, start: Column, length: Column) -> Column:
