@@ -53,7 +53,7 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.001"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def source(request):
     con = duckdb.connect()
     con.execute(
@@ -70,6 +70,8 @@ def in_sql(con, query: str, columns: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("name", UNORDERED)
 def test_rows(spark, source, name):
     folder, con = source
+    if name == "join_star" and folder == data_dir("odd"):
+        pytest.skip("repeated keys make millions of rows")
     got = getattr(blocks, name)(spark, folder)
     assert len(set(got.columns)) == len(got.columns)
     rows = rows_of(got.collect())
