@@ -5,8 +5,10 @@ dimension keys and copied measures, and numbers its rows without gaps.  Nothing
 is summed: every measure is copied from the feed.  A dimension whose key
 repeats multiplies the rows that match it; that is kept on purpose.
 
-Spark chooses each join by the sizes it finds at run time.  The athlete dimension
-is joined first, while the rows are narrow and no other join has multiplied them.
+The rows so multiplied are equal, as a fact keeps nothing but keys of its
+dimensions.  So joins only count them, and each row is repeated at the very end,
+after the sort that numbers the fact.  Spark chooses each join by the sizes it finds
+at run time.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.ordering import asc
 from podium.operators.joins import lookup
-from podium.operators.numbering import number_rows
+from podium.operators.numbering import number_copies, number_rows
+from podium.operators.replicate import replicate
 from podium.operators.staging import COACH_DEFAULT, MODEL, SCRIPT
 
 ATHLETE_MEASURES = (
@@ -36,11 +39,32 @@ COUNTRY_MEASURES = (
     "country_best_rank",
 )
 FACTS = ("fact_athlete_performance", "fact_country_performance", "fact_event_performance")
+_COPIES = "_copies"
 
 
 def _numbered(df: DataFrame, first_keys: tuple[str, ...], name: str) -> DataFrame:
-    order = [asc(c) for c in first_keys] + [asc(c) for c in df.columns if c not in first_keys]
-    return number_rows(df, order, name)
+    order = [asc(c) for c in first_keys] + [asc(c) for c in df.columns if c not in (*first_keys, _COPIES)]
+    return number_copies(df, order, name, _COPIES) if _COPIES in df.columns else number_rows(df, order, name)
+
+
+def _matched(rows: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFrame:
+    """Left-joins the dimension's ``key``; further matches with the same key only raise the row's copies."""
+    keys = dim.groupBy(*on, key).agg(F.count(F.lit(1)).alias("_matches"))
+    copies = F.col(_COPIES) * F.coalesce("_matches", F.lit(1))
+    return lookup(rows, keys, on).withColumn(_COPIES, copies).drop("_matches")
+
+
+def _counted_athlete_rows(stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str) -> DataFrame:
+    default = COACH_DEFAULT[SCRIPT if variant == SCRIPT else MODEL]
+    s = stg.select(
+        "athlete_id",
+        F.coalesce(F.col("coach_name"), F.lit(default)).alias("_coach"),
+        *ATHLETE_MEASURES,
+        F.lit(1).cast("bigint").alias(_COPIES),
+    )
+    j = _matched(s, dim_coach.withColumnRenamed("coach_name", "_coach"), ["_coach"], "coach_sk")
+    j = _matched(j, dim_athlete, ["athlete_id"], "athlete_sk")
+    return j.select("athlete_sk", *ATHLETE_MEASURES, "coach_sk", _COPIES)
 
 
 def athlete_performance_rows(
@@ -51,23 +75,14 @@ def athlete_performance_rows(
     One row per staged row and matching athlete profile; the coach key is
     found through the defaulted coach name.
     """
-    default = COACH_DEFAULT[SCRIPT if variant == SCRIPT else MODEL]
-    s = stg.select(
-        "athlete_id",
-        F.coalesce(F.col("coach_name"), F.lit(default)).alias("_coach"),
-        *ATHLETE_MEASURES,
-    )
-    athletes = dim_athlete.select("athlete_id", "athlete_sk")
-    coaches = dim_coach.select(F.col("coach_name").alias("_coach"), "coach_sk")
-    joined = lookup(s, coaches, ["_coach"], "left").join(athletes, ["athlete_id"], "left")
-    return joined.select("athlete_sk", *ATHLETE_MEASURES, "coach_sk")
+    return replicate(_counted_athlete_rows(stg, dim_athlete, dim_coach, variant), _COPIES)
 
 
 def fact_athlete_performance(
     stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str = MODEL
 ) -> DataFrame:
     """Athlete performance fact (the standalone script's variant with ``variant='script'``), numbered by ``athlete_sk`` first."""
-    rows = athlete_performance_rows(stg, dim_athlete, dim_coach, variant)
+    rows = _counted_athlete_rows(stg, dim_athlete, dim_coach, variant)
     return _numbered(rows, ("athlete_sk",), "athlete_performance_sk")
 
 
@@ -92,8 +107,7 @@ def fact_country_performance(stg: DataFrame, dim_country: DataFrame) -> DataFram
     return _numbered(country_performance_rows(stg, dim_country), ("country_sk",), "country_performance_sk")
 
 
-def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Each staged result with every matching dimension row's key (before numbering)."""
+def _counted_event_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     s = stg.select(
         "athlete_id",
         F.col("nationality").alias("country_code"),
@@ -105,17 +119,23 @@ def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFr
         "team_or_individual",
         "medal",
         "result_value",
+        F.lit(1).cast("bigint").alias(_COPIES),
     )
-    j = lookup(s, dims["dim_athlete"].select("athlete_id", "athlete_sk"), ["athlete_id"])
-    j = lookup(j, dims["dim_country"].select("country_code", "country_sk"), ["country_code"])
-    j = lookup(j, dims["dim_host"].select("year", "host_city", "host_sk"), ["year", "host_city"])
-    j = lookup(j, dims["dim_sport"].select("sport", "games_type", "sport_sk"), ["sport", "games_type"])
-    j = lookup(j, dims["dim_event"].select("event", "team_or_individual", "event_sk"), ["event", "team_or_individual"])
-    j = lookup(j, dims["dim_medals"].select("medal", "medal_sk"), ["medal"])
-    return j.select("athlete_sk", "country_sk", "host_sk", "sport_sk", "event_sk", "result_value", "medal_sk")
+    j = _matched(s, dims["dim_athlete"], ["athlete_id"], "athlete_sk")
+    j = _matched(j, dims["dim_country"], ["country_code"], "country_sk")
+    j = _matched(j, dims["dim_host"], ["year", "host_city"], "host_sk")
+    j = _matched(j, dims["dim_sport"], ["sport", "games_type"], "sport_sk")
+    j = _matched(j, dims["dim_event"], ["event", "team_or_individual"], "event_sk")
+    j = _matched(j, dims["dim_medals"], ["medal"], "medal_sk")
+    return j.select("athlete_sk", "country_sk", "host_sk", "sport_sk", "event_sk", "result_value", "medal_sk", _COPIES)
+
+
+def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Each staged result with every matching dimension row's key (before numbering)."""
+    return replicate(_counted_event_rows(stg, dims), _COPIES)
 
 
 def fact_event_performance(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Event performance fact, numbered by athlete, event and host keys first."""
-    rows = event_performance_rows(stg, dims)
+    rows = _counted_event_rows(stg, dims)
     return _numbered(rows, ("athlete_sk", "event_sk", "host_sk"), "event_performance_sk")

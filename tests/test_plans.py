@@ -94,3 +94,31 @@ def test_replicate_makes_exact_copies(spark):
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 8), ("d", 9), ("e", 100)], "k string, n bigint")
     got = {r["k"]: r["count"] for r in replicate(df, "n", chunk=8).groupBy("k").count().collect()}
     assert got == {"a": 1, "b": 7, "c": 8, "d": 9, "e": 100}
+
+
+def test_numbering_of_counted_rows_equals_numbering_their_copies(spark):
+    from podium.operators.numbering import number_copies
+
+    # Made-up counts, one of them above what a single task makes at once.
+    rows = [("b", 2), ("a", 3), ("c", 25_001), (None, 1), ("b", 1), ("d", 0)]
+    df = spark.createDataFrame(rows, "k string, copies bigint").repartition(3)
+    got = number_copies(df, [asc("k")], "n", "copies")
+    assert got.columns == ["n", "k"]
+    want = ["a"] * 3 + ["b"] * 3 + ["c"] * 25_001 + [None]
+    assert [tuple(r) for r in got.orderBy("n").collect()] == list(enumerate(want, 1))
+
+
+def test_facts_are_sorted_before_equal_rows_are_repeated(spark, star, monkeypatch):
+    from podium.operators import facts
+
+    # Twenty profiles and countries under one key make 400 equal rows of each result.
+    results = star.stg_athlete_events.where("athlete_id IS NOT NULL AND nationality IS NOT NULL").limit(5)
+    times = spark.range(20).select()
+    dims = star.dimensions()
+    for name, key in (("dim_athlete", "athlete_sk"), ("dim_country", "country_sk")):
+        dims[name] = dims[name].dropDuplicates([key]).crossJoin(times)
+    sorted_rows = []
+    number = facts.number_copies
+    monkeypatch.setattr(facts, "number_copies", lambda df, *a: sorted_rows.append(df.count()) or number(df, *a))
+    fact = facts.fact_event_performance(results, dims)
+    assert sorted_rows == [5] and fact.count() == fact.select("event_performance_sk").distinct().count() >= 2000
