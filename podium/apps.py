@@ -7,8 +7,8 @@ result as a ``DataFrame``.
 
 Warehouses are written under the shared folder named by
 ``spark.checkpoint.dir`` (see ``podium.session``).  Within one Spark
-application the star built from a source folder is reused by every query that
-reads it until the folder's files change; jobs that change a warehouse (ingestion, refresh, monitoring,
+application the tables built from a source folder are reused by every query that
+reads them until the folder's files change, and a query builds only those it needs; jobs that change a warehouse (ingestion, refresh, monitoring,
 streaming) always work on a new one.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.operators import dimensions as dimops
 from podium.operators import staging as stgops
 from podium.plans import analytics, contests, forecasts, histories, insights, jobs, names, periods, quality
-from podium.plans.star import ANALYTICS_LAYER, STAGING_LAYER, STAGING_TABLE, Star, build_star, read_star, table_counts
+from podium.plans.star import ANALYTICS_LAYER, STAGING_LAYER, STAGING_TABLE, Star, StarOnDemand, build_star, table_counts
 from podium.session import apply_recommended_conf, checkpoint_root, materialize
 from podium.sources.feed import RAW_SCHEMA
 from podium.sources.feed_lines import audit_feed_files
@@ -69,7 +69,7 @@ def source_files(spark: SparkSession, source_dir: str) -> list[tuple]:
 
 
 def built_star(spark: SparkSession, source_dir: str, variant: str = stgops.MODEL) -> Star:
-    """The star built from a source folder's results, rebuilt when the folder's files have changed."""
+    """The star of a source folder's results: tables are built when first read, anew once the folder's files have changed."""
     apply_recommended_conf(spark)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), variant)
     with _LOCK:
@@ -78,8 +78,7 @@ def built_star(spark: SparkSession, source_dir: str, variant: str = stgops.MODEL
         if known != files:
             digest = hashlib.sha1(key[1].encode()).hexdigest()[:10]
             warehouse = new_warehouse(spark, f"star-{variant}-{digest}")
-            build_star(warehouse, read_results(spark, source_dir), variant)
-            star = read_star(warehouse)
+            star = StarOnDemand(warehouse, read_results(spark, source_dir), variant)
             _BUILT[key] = files, star
     return star
 

@@ -7,6 +7,8 @@ dimension once for the facts that join it.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ STAGING_LAYER = "staging"
 ANALYTICS_LAYER = "analytics"
 STAGING_TABLE = "stg_athlete_events"
 STAR_TABLES = (STAGING_TABLE,) + dimops.DIMENSIONS + factops.FACTS
+#: The dimensions whose keys a fact holds.
+FACT_DIMENSIONS = {
+    "fact_athlete_performance": ("dim_athlete", "dim_coach"),
+    "fact_country_performance": ("dim_country",),
+    "fact_event_performance": ("dim_athlete", "dim_country", "dim_host", "dim_sport", "dim_event", "dim_medals"),
+}
 
 
 def qualified_name(table: str) -> str:
@@ -83,32 +91,60 @@ def _replace_all(warehouse: Warehouse, layer: str, builds: dict) -> dict[str, Da
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_star(warehouse: Warehouse, raw: DataFrame, variant: str = MODEL) -> Star:
-    """Rebuilds staging, then the dimensions, then the facts, each replacing its table.
+class StarOnDemand(Star):
+    """A star over raw results that builds each table, and those it needs, when it is first read.
 
-    ``variant='script'`` builds the standalone script's warehouse: script
-    staging and the ``Unknown`` coach default.  Tables of one layer depend
-    only on the layer before, so they are written concurrently.
+    ``variant='script'`` stands for the standalone script's warehouse: script
+    staging and the ``Unknown`` coach default.
     """
-    if variant not in (MODEL, SCRIPT):
-        raise ValueError(f"unknown variant {variant!r}")
-    stg = warehouse.replace(STAGING_LAYER, STAGING_TABLE, stage(raw, variant))
-
-    dim_plans = dimops.build_dimensions(stg, variant)
-    dims = _replace_all(warehouse, ANALYTICS_LAYER, {n: (lambda df=df: df) for n, df in dim_plans.items()})
-
-    facts = _replace_all(
-        warehouse,
-        ANALYTICS_LAYER,
-        {
-            "fact_athlete_performance": lambda: factops.fact_athlete_performance(
-                stg, dims["dim_athlete"], dims["dim_coach"], variant
-            ),
-            "fact_country_performance": lambda: factops.fact_country_performance(stg, dims["dim_country"]),
-            "fact_event_performance": lambda: factops.fact_event_performance(stg, dims),
-        },
-    )
-    return Star(stg_athlete_events=stg, **dims, **facts)
+
+    def __init__(self, warehouse: Warehouse, raw: DataFrame, variant: str = MODEL):
+        if variant not in (MODEL, SCRIPT):
+            raise ValueError(f"unknown variant {variant!r}")
+        self.__dict__.update(_warehouse=warehouse, _raw=raw, _variant=variant, _lock=threading.Lock())
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in STAR_TABLES:
+            raise AttributeError(name)
+        self.build([name])
+        return self.__dict__[name]
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        self.build(dimops.DIMENSIONS)
+        return super().dimensions()
+
+    def build(self, tables: Iterable[str] = STAR_TABLES) -> None:
+        """Builds those of the tables, and of the ones they need, that are not built yet.
+
+        Tables of one layer depend only on the layers before, so they are written concurrently.
+        """
+        with self._lock:
+            needed = {STAGING_TABLE, *tables}.union(*(FACT_DIMENSIONS.get(n, ()) for n in tables))
+            for layer in ((STAGING_TABLE,), dimops.DIMENSIONS, factops.FACTS):
+                missing = [n for n in layer if n in needed and n not in self.__dict__]
+                if missing:
+                    plans = {n: (lambda n=n: self._plan(n)) for n in missing}
+                    self.__dict__.update(_replace_all(self._warehouse, _layer(missing[0]), plans))
+
+    def _plan(self, name: str) -> DataFrame:
+        built, variant = self.__dict__, self._variant
+        if name == STAGING_TABLE:
+            return stage(self._raw, variant)
+        stg = built[STAGING_TABLE]
+        if name == "fact_athlete_performance":
+            return factops.fact_athlete_performance(stg, built["dim_athlete"], built["dim_coach"], variant)
+        if name == "fact_country_performance":
+            return factops.fact_country_performance(stg, built["dim_country"])
+        if name == "fact_event_performance":
+            return factops.fact_event_performance(stg, built)
+        return dimops.build_dimensions(stg, variant)[name]
+
+
+def build_star(warehouse: Warehouse, raw: DataFrame, variant: str = MODEL) -> Star:
+    """Rebuilds staging, then the dimensions, then the facts, each replacing its table."""
+    star = StarOnDemand(warehouse, raw, variant)
+    star.build()
+    return Star(**{n: star.table(n) for n in STAR_TABLES})
 
 
 def table_counts(star: Star) -> DataFrame:

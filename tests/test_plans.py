@@ -122,3 +122,14 @@ def test_facts_are_sorted_before_equal_rows_are_repeated(spark, star, monkeypatc
     monkeypatch.setattr(facts, "number_copies", lambda df, *a: sorted_rows.append(df.count()) or number(df, *a))
     fact = facts.fact_event_performance(results, dims)
     assert sorted_rows == [5] and fact.count() == fact.select("event_performance_sk").distinct().count() >= 2000
+
+
+def test_a_query_builds_only_the_tables_it_reads(spark, tmp_path):
+    from podium.plans.star import StarOnDemand
+    from podium.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    lazy = StarOnDemand(warehouse, apps.read_results(spark, data_dir("sf0.001")))
+    assert lazy.dim_coach.count() > 0
+    assert warehouse.exists("staging", "stg_athlete_events") and warehouse.exists("analytics", "dim_coach")
+    assert not warehouse.exists("analytics", "dim_athlete") and not warehouse.exists("analytics", "fact_event_performance")
