@@ -349,35 +349,81 @@ EVENT_RESULT_COLUMNS = (
 )
 
 
-def medal_results(star: Star, sport: str | None = None, year: int | None = None) -> DataFrame:
-    """Medal results with their dimensions; medals are joined first since they remove most rows."""
-    medals = star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal")
+#: What the order of event results looks at before athlete and country: all of it comes from small dimensions.
+_LEADING_COLUMNS = ("year", "sport", "medal", "host_city", "games_type", "event", "team_or_individual")
+
+
+def _small_dimensions(star: Star, sport: str | None, year: int | None) -> dict[str, DataFrame]:
+    """Medals, sports, games and events that pass the filters, by key; medals first since they remove most rows."""
     sports = star.dim_sport.select("sport_sk", "sport", "games_type", "result_unit")
     if sport is not None:
         sports = sports.where(F.col("sport") == F.lit(sport))
     hosts = star.dim_host.select("host_sk", "year", "host_city")
     if year is not None:
         hosts = hosts.where(F.col("year") == F.lit(int(year)))
+    return {
+        "medal_sk": star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal"),
+        "sport_sk": sports,
+        "host_sk": hosts,
+        "event_sk": star.dim_event.select("event_sk", "event", "team_or_individual"),
+    }
+
+
+def _with_names(star: Star, rows: DataFrame) -> DataFrame:
     return (
-        star.fact_event_performance.join(medals, "medal_sk")
-        .join(sports, "sport_sk")
-        .join(hosts, "host_sk")
-        .join(star.dim_event.select("event_sk", "event", "team_or_individual"), "event_sk")
-        .join(star.dim_country.select("country_sk", "country_name"), "country_sk")
+        rows.join(star.dim_country.select("country_sk", "country_name"), "country_sk")
         .join(star.dim_athlete.select("athlete_sk", "athlete_name"), "athlete_sk")
         .select(*EVENT_RESULT_COLUMNS)
     )
 
 
+def medal_results(star: Star, sport: str | None = None, year: int | None = None) -> DataFrame:
+    """Medal results with their dimensions."""
+    rows = star.fact_event_performance
+    for key, dim in _small_dimensions(star, sport, year).items():
+        rows = rows.join(dim, key)
+    return _with_names(star, rows)
+
+
 def event_results(star: Star, sport: str | None = None, year: int | None = None, limit: int = EVENT_RESULTS_LIMIT) -> DataFrame:
     """Medal results with games, sport, event, athlete and country; first 500 rows.
 
     ``sport`` and ``year`` filter when given; the year filter ignores the
     city, so two games in one year both match.  Medals sort as text.
 
-    The sort with its limit keeps at most ``limit`` rows per task.
+    Results are counted by what the order looks at first.  Each counted result gives at
+    least one row, so whatever comes behind ``limit`` of them is never joined to athletes.
     """
-    rows = medal_results(star, sport, year)
+    dims = _small_dimensions(star, sport, year)
+    fact = star.fact_event_performance
+    known = fact
+    for key, dim in dims.items():
+        known = known.join(dim, key, "left_semi")
+    found = (
+        known.join(star.dim_country, "country_sk", "left_semi")
+        .groupBy(*dims, "athlete_sk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(star.dim_athlete, "athlete_sk", "left_semi")
+        .groupBy(*dims)
+        .agg(F.sum("_n").alias("_n"))
+    )
+    for key, dim in dims.items():
+        found = found.join(dim, key)
+    leading = [desc("year"), *[asc(c) for c in _LEADING_COLUMNS[1:]]]
+    # At most ``limit`` rows reach this window.
+    before = Window.orderBy(*leading).rowsBetween(Window.unboundedPreceding, -1)
+    first = (
+        found.groupBy(*_LEADING_COLUMNS)
+        .agg(F.sum("_n").alias("_n"))
+        .orderBy(*leading)
+        .limit(limit)
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .where(F.col("_before") < limit)
+        .select(*[F.col(c).alias(f"_{c}") for c in _LEADING_COLUMNS])
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _LEADING_COLUMNS]
+    reaching = found.drop("_n").join(first, same, "left_semi")
+    rows = _with_names(star, fact.join(reaching, list(dims)))
     keys = [desc("year"), asc("sport"), asc("medal")]
     order = keys + [asc(c) for c in EVENT_RESULT_COLUMNS if c not in ("year", "sport", "medal")]
     return rows.orderBy(*order).limit(limit)

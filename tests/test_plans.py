@@ -133,3 +133,17 @@ def test_a_query_builds_only_the_tables_it_reads(spark, tmp_path):
     assert lazy.dim_coach.count() > 0
     assert warehouse.exists("staging", "stg_athlete_events") and warehouse.exists("analytics", "dim_coach")
     assert not warehouse.exists("analytics", "dim_athlete") and not warehouse.exists("analytics", "fact_event_performance")
+
+
+def test_event_results_limit_before_joining_athletes(spark, star):
+    from podium.functions.ordering import desc
+
+    columns = analytics.EVENT_RESULT_COLUMNS
+    order = [desc("year"), asc("sport"), asc("medal"), *[asc(c) for c in columns if c not in ("year", "sport", "medal")]]
+    for limit in (1, 7, 500):
+        want = analytics.medal_results(star).orderBy(*order).limit(limit).collect()
+        got = analytics.event_results(star, limit=limit)
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want]
+    # The athletes' names come after the results were counted and cut.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("athlete_name") < plan.index("GlobalLimit 500", plan.index("GlobalLimit 500") + 1)
