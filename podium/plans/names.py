@@ -7,7 +7,8 @@ equality join: unlike names never meet, whatever part of the table a country hol
 a popular first name brings nobody together.
 
 The work is a few hundred short keys per distinct name of a country; rows are counted
-before, so repeated rows and loads cost nothing more.
+before, so repeated rows and loads cost nothing more.  Names are numbered, and only numbers
+travel with the keys; the text comes back for the pairs found.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ from pyspark.sql import functions as F
 
 from podium.operators.staging import clean_rows
 from podium.plans.histories import athlete_id_crosswalk, comparable_name
+from podium.session import materialize
 
 MOST_EDITS = 2
 
 
 def _shortened() -> Column:
-    """Digests of the column ``name`` and of all its spellings with one or two characters left out."""
+    """Digests of ``country_code`` with ``name`` and with all its spellings with one or two characters left out."""
     without_one = "transform(sequence(1, length(name)), i -> concat(left(name, i - 1), substr(name, i + 1)))"
     without_two = """flatten(transform(sequence(1, length(name) - 1), i -> transform(sequence(i + 1, length(name)),
         j -> concat(left(name, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1)))))"""
     spellings = F.concat(
         F.array("name"), F.expr(without_one), F.when(F.length("name") > 1, F.expr(without_two)).otherwise(F.array())
     )
-    return F.array_distinct(F.transform(spellings, lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(spellings, lambda s: F.xxhash64("country_code", s)))
 
 
 def misspelt_names(stg: DataFrame) -> DataFrame:
@@ -44,9 +46,24 @@ def misspelt_names(stg: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("name_rows"))
         .where("name <> ''")
     )
-    keyed = names.select("*", F.explode(_shortened()).alias("key"))
-    likely = keyed.withColumnsRenamed({"name": "likely_name", "name_rows": "likely_rows"})
-    pairs = keyed.join(likely, ["country_code", "key"]).where("likely_rows > name_rows").drop("key").distinct()
+    names = materialize(names.withColumn("number", F.monotonically_increasing_id()), "names")
+    keyed = names.select("number", "name_rows", F.explode(_shortened()).alias("key"))
+    more_frequent = keyed.withColumnsRenamed({"number": "likely_number", "name_rows": "likely_rows"})
+    likely = names.select(
+        "country_code",
+        F.col("number").alias("likely_number"),
+        F.col("name").alias("likely_name"),
+        F.col("name_rows").alias("likely_rows"),
+    )
+    # The planner only knows the size of the names, not of all their spellings, which are too many to broadcast.
+    pairs = (
+        keyed.join(more_frequent.hint("merge"), "key")
+        .where("likely_rows > name_rows")
+        .select("number", "likely_number")
+        .distinct()
+        .join(names, "number")
+        .join(likely, ["likely_number", "country_code"])
+    )
     distance = F.levenshtein("name", "likely_name", MOST_EDITS).cast("long")
     best = F.min(F.struct("distance", (-F.col("likely_rows")).alias("rarity"), "likely_name"))
     return (

@@ -249,3 +249,13 @@ def test_raw_rows_of_new_questions_may_be_missing(spark):
     lost = dict.fromkeys(f.name for f in RAW_SCHEMA) | {"loaded_at": dt.datetime(2026, 1, 1)}
     raw = spark.createDataFrame([[lost[f.name] for f in RAW_SCHEMA]], RAW_SCHEMA)
     assert [r["athlete_id"] for r in names.recover_missing_ids(raw, empty).collect()] == [None]
+
+
+def test_spellings_are_compared_without_names_or_broadcast(spark, monkeypatch):
+    # Made-up names; only numbers may travel with the many spellings of each.
+    rows = spark.createDataFrame([("AAA", "Ann Lee"), ("AAA", "Ann Lee"), ("AAA", "Ann Le")], "nationality string, athlete_name string")
+    found = names.misspelt_names(rows)
+    assert [tuple(r) for r in found.collect()] == [("AAA", "ANN LE", "ANN LEE", 1, 1, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert any("SortMergeJoin [key" in line for line in plan)
+    assert not any("Project" in line and "key#" in line and "country_code#" in line for line in plan)
