@@ -47,7 +47,8 @@ def misspelt_names(stg: DataFrame) -> DataFrame:
         .where("name <> ''")
     )
     names = materialize(names.withColumn("number", F.monotonically_increasing_id()), "names")
-    keyed = names.select("number", "name_rows", F.explode(_shortened()).alias("key"))
+    # Both sides of the join below read this one shuffle.
+    keyed = names.select("number", "name_rows", F.explode(_shortened()).alias("key")).repartition("key")
     more_frequent = keyed.withColumnsRenamed({"number": "likely_number", "name_rows": "likely_rows"})
     likely = names.select(
         "country_code",

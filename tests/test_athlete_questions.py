@@ -259,3 +259,5 @@ def test_spellings_are_compared_without_names_or_broadcast(spark, monkeypatch):
     plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
     assert any("SortMergeJoin [key" in line for line in plan)
     assert not any("Project" in line and "key#" in line and "country_code#" in line for line in plan)
+    # The spellings are shuffled once for both sides.
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
