@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Spark's own cast would accept it (it also accepts tabs, "1d" and "1f").  ``\z`` is
 # the very end of the text; ``$`` would also match before a final line break.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A whole number that always fits 64 bits.
+WHOLE_PATTERN = r"^[+-]?[0-9]{1,18}\z"
 # The special floating-point words a feed may carry.
 NAN_PATTERN = r"^(?i)nan\z"
 INFINITY_PATTERN = r"^(?i)[+]?inf\z"
@@ -49,11 +51,12 @@ def parse_long(c: str | Column) -> Column:
     that is not a decimal number, or a value beyond 64 bits, gives NULL.  The
     route through ``decimal(38,0)`` does the rounding; ``try_cast`` keeps ANSI
     mode from raising on overflow.  Values that round to zero skip that route, as a
-    decimal with millions of places would take long to build.
+    decimal with millions of places would take long to build.  Whole numbers, the most
+    common case by far, are read as such.
     """
     t = F.trim(_col(c))
     small = F.abs(t.try_cast("double")) < 0.5
-    return F.when(
+    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint")).when(
         t.rlike(DECIMAL_PATTERN),
         F.when(small, F.lit(0).cast("bigint")).otherwise(t.try_cast("decimal(38,0)").try_cast("bigint")),
     )
@@ -76,7 +79,7 @@ def parse_double(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """Parses ``yyyy-m-d`` text that forms a real date; anything else gives NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def clean_medal(c: str | Column) -> Column:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from podium.functions import clean, keys
 from podium.functions.text import name_matches
+from podium.operators.staging import stage
+from podium.session import apply_recommended_conf
+from podium.sources.feed import RAW_SCHEMA
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -66,3 +70,20 @@ def test_only_whole_texts_are_numbers(spark):
     values = ["23\n", "23\r", "infinity", "+nan", "1e-30000000", "0.5", "-0.49"]
     assert _one(spark, values, clean.parse_long) == [None, None, None, None, 0, 1, 0]
     assert _one(spark, values, clean.parse_double)[:4] == [None] * 4
+
+
+def test_dates_and_whole_numbers_of_any_length(spark):
+    values = ["+5", "-0", "007", "999999999999999999", "9223372036854775807", "9223372036854775808", "5\n", "-", ""]
+    expected = [5, 0, 7, 999999999999999999, 9223372036854775807, None, None, None, None]
+    assert _one(spark, values, clean.parse_long) == expected
+    dates = _one(spark, ["0001-1-1", "1582-10-04", "1900-02-29", "2001-02-03T00", "\t2001-02-03"], clean.parse_date)
+    assert dates == [dt.date(1, 1, 1), dt.date(1582, 10, 4), None, None, None]
+
+
+def test_staging_runs_no_method_too_long_for_the_compiler(spark, capsys, tmp_path):
+    apply_recommended_conf(spark)
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_path}/results")
+    stage(spark.read.parquet(f"{tmp_path}/results")).explain("codegen")
+    sizes = [int(s) for s in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    assert sizes and all(size <= 8000 or size > limit for size in sizes)
