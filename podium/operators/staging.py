@@ -92,8 +92,12 @@ def stage(raw: DataFrame, variant: str = MODEL) -> DataFrame:
 
 
 def _rows_per_load(raw: DataFrame) -> DataFrame:
-    """Rows counted per (feed content, load); copies collapse map-side before the shuffle."""
-    return raw.groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    """Rows counted per (feed content, load).
+
+    Rows are dealt by content alone, which also serves the search for each content's
+    earliest load: the wide rows are shuffled once for both.
+    """
+    return raw.repartition(*FEED_COLUMNS).groupBy(*FEED_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _with_first_load(per_load: DataFrame) -> DataFrame:
@@ -121,9 +125,8 @@ def stage_load_once(raw: DataFrame, variant: str = MODEL) -> DataFrame:
 def repeated_load_report(raw: DataFrame) -> DataFrame:
     """Per load: its rows and how many repeat content loaded earlier.
 
-    Rows are first counted per (content, load), so the raw table is only
-    partially aggregated before it shuffles; the earliest load per content is a
-    window over those few rows per content.
+    Rows are first counted per (content, load); the earliest load per content is
+    a window over those few rows per content.
     """
     marked = _with_first_load(_rows_per_load(raw))
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.functions import clean, keys
 from podium.functions.text import name_matches
-from podium.operators.staging import stage
+from podium.operators.staging import repeated_load_report, stage
 from podium.session import apply_recommended_conf
 from podium.sources.feed import RAW_SCHEMA
 
@@ -87,3 +87,9 @@ def test_staging_runs_no_method_too_long_for_the_compiler(spark, capsys, tmp_pat
     sizes = [int(s) for s in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
     assert sizes and all(size <= 8000 or size > limit for size in sizes)
+
+
+def test_wide_rows_are_shuffled_once_to_find_repeated_loads(spark, capsys, tmp_path):
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{tmp_path}/results")
+    repeated_load_report(spark.read.parquet(f"{tmp_path}/results")).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(athlete_id", capsys.readouterr().out)) == 1
