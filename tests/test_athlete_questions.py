@@ -139,6 +139,24 @@ def test_ratings_solve_their_rule(spark, staged, monkeypatch):
     assert np.allclose([got[a] for a in ids], want, rtol=1e-3, atol=0)
 
 
+def test_ratings_need_few_passes(spark, monkeypatch):
+    """Two groups of athletes with chance results, joined by one contest, settle after a few passes."""
+    random, received, passes = np.random.default_rng(1), contests._received, []
+    monkeypatch.setattr(contests, "_received", lambda *tables: passes.append(1) or received(*tables))
+    rows = [
+        {"year": year, "sport": "Run", "event": f"{group}", "result_unit": "m", "athlete_id": f"{group}{i}", "result_value": value}
+        for group in "ab"
+        for year in range(1990, 1996)
+        for i, value in enumerate(random.random(30).tolist())
+    ] + [
+        {"year": 2000, "sport": "Run", "event": "c", "result_unit": "m", "athlete_id": i, "result_value": v}
+        for i, v in (("a0", 1.0), ("b0", 2.0))
+    ]
+    ratings = [r["rating"] for r in contests.athlete_ratings(staging(spark, rows)).collect()]
+    assert len(ratings) == 60 and abs(sum(ratings) / 60 - 1) < 1e-9
+    assert len(passes) <= 20
+
+
 def test_athletes_by_period(spark, staged):
     by_year = defaultdict(set)
     for r in staged:
