@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir, rows_of, same_rows
 from podium import blocks
+from podium.operators.joins import lookup_repeated
 from podium.plans.star import STAR_WITH_SQL
 
 UNORDERED = {
@@ -89,3 +90,14 @@ def test_rows_and_their_order(spark, source, name):
     query = f"SELECT * FROM {table} ORDER BY {', '.join(order)}" + (f" LIMIT {limit}" if limit else "")
     rows = rows_of(got.collect())
     assert rows and rows == in_sql(con, query, got.columns)
+
+
+def test_repeated_keys_are_looked_up_once(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, None, "x"), (4, "b", "x")], "n int, s string, t string")
+    s = spark.createDataFrame([("a", 1), ("a", None), ("b", 3), (None, 4), ("c", 5)], "s string, u int")
+    t = spark.createDataFrame([("x", 7), ("x", 8), ("x", 8)], "t string, v int")
+    joined, plain = lookup_repeated(rows, {"s": s, "t": t}), rows.join(s, "s").join(t, "t")
+    assert joined.columns == plain.columns
+    assert same_rows(rows_of(joined.collect()), rows_of(plain.collect()))
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") > plan.index("Generate")
