@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -422,3 +423,12 @@ def test_pipeline_stages(spark, docs):
     assert 0 < current.count()
     assert corpus_pipeline.STAGES[-1][1](spark, before, "").agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
     assert count_words(F.lit("a b")) is not None
+
+
+def test_a_shard_takes_little_memory():
+    pieces = [np.random.default_rng(i).integers(97, 123, 540, dtype=np.uint8).tobytes() for i in range(400)]
+    tracemalloc.start()
+    repeated_text.repeated_windows(pieces, [141] * len(pieces))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, pieces))
