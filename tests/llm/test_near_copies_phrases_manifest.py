@@ -155,3 +155,19 @@ def test_class_probabilities_sum_to_one(docs):
     for kind, n in emitted.items():
         assert abs(10 ** model.class_size[kind] - n - class_model.SMOOTHING) < 1e-6 * n
     assert abs((10**model.transition).sum(axis=1) - 1).max() < 1e-9
+
+
+def test_plans_of_near_copies_do_not_grow(spark, monkeypatch):
+    """Texts made up for the test: copies of one text with a word changed in each."""
+    unlinked, plans = set_join._unlinked, []
+
+    def watched(pairs, groups, tried, most):
+        plans.append(tried._jdf.queryExecution().analyzed().toString())
+        return unlinked(pairs, groups, tried, most)
+
+    monkeypatch.setattr(set_join, "_unlinked", watched)
+    words = [f"w{i}" for i in range(200)]
+    texts = [(d, " ".join([*words[: d * 9], "changed", *words[d * 9 + 1 :]])) for d in range(12)]
+    found = set_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert len(plans) > 1 and not any("Union" in plan for plan in plans)
