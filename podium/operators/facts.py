@@ -6,8 +6,9 @@ is summed: every measure is copied from the feed.  A dimension whose key
 repeats multiplies the rows that match it; that is kept on purpose.
 
 The rows so multiplied are equal, as a fact keeps nothing but keys of its
-dimensions.  So joins only count them, and each row is repeated at the very end,
-after the sort that numbers the fact.  Spark chooses each join by the sizes it finds
+dimensions.  So joins only count them, and a row is repeated after the sort that
+numbers the fact, or with ``repeat=False`` not at all: then each row has its count and the
+number of its first copy, which is how a fact is stored.  Spark chooses each join by the sizes it finds
 at run time.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.ordering import asc
 from podium.operators.joins import lookup
-from podium.operators.numbering import number_copies, number_rows
+from podium.operators.numbering import number_copies, number_rows, number_runs
 from podium.operators.replicate import replicate
 from podium.operators.staging import COACH_DEFAULT, MODEL, SCRIPT
 
@@ -39,19 +40,24 @@ COUNTRY_MEASURES = (
     "country_best_rank",
 )
 FACTS = ("fact_athlete_performance", "fact_country_performance", "fact_event_performance")
-_COPIES = "_copies"
+#: The number that a fact gives its rows.
+FACT_NUMBERS = {name: name.removeprefix("fact_") + "_sk" for name in FACTS}
+#: How many equal rows a counted row stands for.
+COPIES = "_copies"
 
 
-def _numbered(df: DataFrame, first_keys: tuple[str, ...], name: str) -> DataFrame:
-    order = [asc(c) for c in first_keys] + [asc(c) for c in df.columns if c not in (*first_keys, _COPIES)]
-    return number_copies(df, order, name, _COPIES) if _COPIES in df.columns else number_rows(df, order, name)
+def _numbered(df: DataFrame, first_keys: tuple[str, ...], name: str, repeat: bool = True) -> DataFrame:
+    order = [asc(c) for c in first_keys] + [asc(c) for c in df.columns if c not in (*first_keys, COPIES)]
+    if COPIES not in df.columns:
+        return number_rows(df, order, name)
+    return (number_copies if repeat else number_runs)(df, order, name, COPIES)
 
 
 def _matched(rows: DataFrame, dim: DataFrame, on: list[str], key: str) -> DataFrame:
     """Left-joins the dimension's ``key``; further matches with the same key only raise the row's copies."""
     keys = dim.groupBy(*on, key).agg(F.count(F.lit(1)).alias("_matches"))
-    copies = F.col(_COPIES) * F.coalesce("_matches", F.lit(1))
-    return lookup(rows, keys, on).withColumn(_COPIES, copies).drop("_matches")
+    copies = F.col(COPIES) * F.coalesce("_matches", F.lit(1))
+    return lookup(rows, keys, on).withColumn(COPIES, copies).drop("_matches")
 
 
 def _counted_athlete_rows(stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str) -> DataFrame:
@@ -60,11 +66,11 @@ def _counted_athlete_rows(stg: DataFrame, dim_athlete: DataFrame, dim_coach: Dat
         "athlete_id",
         F.coalesce(F.col("coach_name"), F.lit(default)).alias("_coach"),
         *ATHLETE_MEASURES,
-        F.lit(1).cast("bigint").alias(_COPIES),
+        F.lit(1).cast("bigint").alias(COPIES),
     )
     j = _matched(s, dim_coach.withColumnRenamed("coach_name", "_coach"), ["_coach"], "coach_sk")
     j = _matched(j, dim_athlete, ["athlete_id"], "athlete_sk")
-    return j.select("athlete_sk", *ATHLETE_MEASURES, "coach_sk", _COPIES)
+    return j.select("athlete_sk", *ATHLETE_MEASURES, "coach_sk", COPIES)
 
 
 def athlete_performance_rows(
@@ -75,15 +81,15 @@ def athlete_performance_rows(
     One row per staged row and matching athlete profile; the coach key is
     found through the defaulted coach name.
     """
-    return replicate(_counted_athlete_rows(stg, dim_athlete, dim_coach, variant), _COPIES)
+    return replicate(_counted_athlete_rows(stg, dim_athlete, dim_coach, variant), COPIES)
 
 
 def fact_athlete_performance(
-    stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str = MODEL
+    stg: DataFrame, dim_athlete: DataFrame, dim_coach: DataFrame, variant: str = MODEL, repeat: bool = True
 ) -> DataFrame:
     """Athlete performance fact (the standalone script's variant with ``variant='script'``), numbered by ``athlete_sk`` first."""
     rows = _counted_athlete_rows(stg, dim_athlete, dim_coach, variant)
-    return _numbered(rows, ("athlete_sk",), "athlete_performance_sk")
+    return _numbered(rows, ("athlete_sk",), "athlete_performance_sk", repeat)
 
 
 def country_performance_rows(stg: DataFrame, dim_country: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def _counted_event_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
         "team_or_individual",
         "medal",
         "result_value",
-        F.lit(1).cast("bigint").alias(_COPIES),
+        F.lit(1).cast("bigint").alias(COPIES),
     )
     j = _matched(s, dims["dim_athlete"], ["athlete_id"], "athlete_sk")
     j = _matched(j, dims["dim_country"], ["country_code"], "country_sk")
@@ -127,15 +133,15 @@ def _counted_event_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     j = _matched(j, dims["dim_sport"], ["sport", "games_type"], "sport_sk")
     j = _matched(j, dims["dim_event"], ["event", "team_or_individual"], "event_sk")
     j = _matched(j, dims["dim_medals"], ["medal"], "medal_sk")
-    return j.select("athlete_sk", "country_sk", "host_sk", "sport_sk", "event_sk", "result_value", "medal_sk", _COPIES)
+    return j.select("athlete_sk", "country_sk", "host_sk", "sport_sk", "event_sk", "result_value", "medal_sk", COPIES)
 
 
 def event_performance_rows(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Each staged result with every matching dimension row's key (before numbering)."""
-    return replicate(_counted_event_rows(stg, dims), _COPIES)
+    return replicate(_counted_event_rows(stg, dims), COPIES)
 
 
-def fact_event_performance(stg: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_event_performance(stg: DataFrame, dims: dict[str, DataFrame], repeat: bool = True) -> DataFrame:
     """Event performance fact, numbered by athlete, event and host keys first."""
     rows = _counted_event_rows(stg, dims)
-    return _numbered(rows, ("athlete_sk", "event_sk", "host_sk"), "event_performance_sk")
+    return _numbered(rows, ("athlete_sk", "event_sk", "host_sk"), "event_performance_sk", repeat)

@@ -87,7 +87,7 @@ def top_countries(star: Star, k: int = TOP_LIST_SIZE) -> DataFrame:
 def _sport_athletes(star: Star) -> DataFrame:
     """Distinct (sport, athlete key) pairs of the event fact joined to the sport dimension."""
     pairs = (
-        star.fact_event_performance.where(F.col("sport_sk").isNotNull() & F.col("athlete_sk").isNotNull())
+        star.counted("fact_event_performance").where(F.col("sport_sk").isNotNull() & F.col("athlete_sk").isNotNull())
         .select("sport_sk", "athlete_sk")
         .distinct()
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.operators import dimensions as dimops
 from podium.operators import facts as factops
 from podium.operators.staging import MODEL, SCRIPT, stage
-from podium.sources.warehouse import Warehouse
+from podium.sources.warehouse import Warehouse, all_rows
 
 STAGING_LAYER = "staging"
 ANALYTICS_LAYER = "analytics"
@@ -58,6 +58,10 @@ class Star:
     def dimensions(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in dimops.DIMENSIONS}
 
+    def counted(self, fact: str) -> DataFrame:
+        """A fact without its row numbers, as rows that stand for ``COPIES`` equal ones."""
+        return self.table(fact).drop(factops.FACT_NUMBERS[fact]).withColumn(factops.COPIES, F.lit(1).cast("bigint"))
+
     def register_views(self) -> None:
         """Registers every table as a temporary view so ``spark.sql`` can query it."""
         for n in STAR_TABLES:
@@ -74,7 +78,7 @@ def read_star(warehouse: Warehouse) -> Star:
 
 
 def _replace_all(warehouse: Warehouse, layer: str, builds: dict) -> dict[str, DataFrame]:
-    """Writes independent tables of one layer concurrently; returns them as stored.
+    """Writes independent tables of one layer concurrently; returns them as stored, equal rows of a fact once.
 
     Each table is its own Spark job, submitted from its own thread, so small
     tables do not wait for each other and a large cluster runs them side by
@@ -86,7 +90,7 @@ def _replace_all(warehouse: Warehouse, layer: str, builds: dict) -> dict[str, Da
 
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
         futures = {
-            name: pool.submit(lambda n=name, b=build: warehouse.replace(layer, n, b())) for name, build in builds.items()
+            name: pool.submit(lambda n=name, b=build: warehouse.store(layer, n, b())) for name, build in builds.items()
         }
         return {name: f.result() for name, f in futures.items()}
 
@@ -101,7 +105,7 @@ class StarOnDemand(Star):
     def __init__(self, warehouse: Warehouse, raw: DataFrame, variant: str = MODEL):
         if variant not in (MODEL, SCRIPT):
             raise ValueError(f"unknown variant {variant!r}")
-        self.__dict__.update(_warehouse=warehouse, _raw=raw, _variant=variant, _lock=threading.Lock())
+        self.__dict__.update(_warehouse=warehouse, _raw=raw, _variant=variant, _lock=threading.Lock(), _stored={})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in STAR_TABLES:
@@ -113,6 +117,11 @@ class StarOnDemand(Star):
         self.build(dimops.DIMENSIONS)
         return super().dimensions()
 
+    def counted(self, fact: str) -> DataFrame:
+        self.build([fact])
+        stored = self._stored[fact]
+        return stored.drop(factops.FACT_NUMBERS[fact]) if factops.COPIES in stored.columns else super().counted(fact)
+
     def build(self, tables: Iterable[str] = STAR_TABLES) -> None:
         """Builds those of the tables, and of the ones they need, that are not built yet.
 
@@ -124,7 +133,9 @@ class StarOnDemand(Star):
                 missing = [n for n in layer if n in needed and n not in self.__dict__]
                 if missing:
                     plans = {n: (lambda n=n: self._plan(n)) for n in missing}
-                    self.__dict__.update(_replace_all(self._warehouse, _layer(missing[0]), plans))
+                    stored = _replace_all(self._warehouse, _layer(missing[0]), plans)
+                    self._stored.update(stored)
+                    self.__dict__.update({n: all_rows(table) for n, table in stored.items()})
 
     def _plan(self, name: str) -> DataFrame:
         built, variant = self.__dict__, self._variant
@@ -132,11 +143,11 @@ class StarOnDemand(Star):
             return stage(self._raw, variant)
         stg = built[STAGING_TABLE]
         if name == "fact_athlete_performance":
-            return factops.fact_athlete_performance(stg, built["dim_athlete"], built["dim_coach"], variant)
+            return factops.fact_athlete_performance(stg, built["dim_athlete"], built["dim_coach"], variant, repeat=False)
         if name == "fact_country_performance":
             return factops.fact_country_performance(stg, built["dim_country"])
         if name == "fact_event_performance":
-            return factops.fact_event_performance(stg, built)
+            return factops.fact_event_performance(stg, built, repeat=False)
         return dimops.build_dimensions(stg, variant)[name]
 
 
@@ -150,7 +161,7 @@ def build_star(warehouse: Warehouse, raw: DataFrame, variant: str = MODEL) -> St
 def table_counts(star: Star) -> DataFrame:
     """One row per table: qualified name and row count, as one union of counts.
 
-    Counting a stored Parquet table reads file footers only.
+    Counting a stored Parquet table reads file footers, and the counts of a fact's rows.
     """
     parts = [
         star.table(n).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

@@ -7,6 +7,8 @@ Two kinds of table exist:
   to the table's commit log.  Readers take the newest committed version, so a
   build that fails while writing leaves the previous contents readable.  Old
   versions stay on disk for readers that are still scanning them.
+  Rows that come with a count (``runs`` of equal, numbered rows) are stored
+  once; reading the table gives every one of them.
 * **Append-only tables** (raw results, row-count history, run log) only ever
   receive new files; an append is one Spark write job.
 
@@ -25,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podium.operators.facts import COPIES
+from podium.operators.numbering import repeat_runs
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
@@ -39,6 +44,11 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def all_rows(stored: DataFrame) -> DataFrame:
+    """Every row of a table as stored; counted rows are numbered by their first column."""
+    return repeat_runs(stored, stored.columns[0], COPIES) if COPIES in stored.columns else stored
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder holding the layers and tables of one warehouse."""
@@ -63,7 +73,11 @@ class Warehouse:
         return None if newest is None else newest["version"]
 
     def replace(self, layer: str, name: str, df: DataFrame, row_count: int | None = None) -> DataFrame:
-        """Stores ``df`` as the new contents of a table and returns the stored table.
+        """Stores ``df`` as the new contents of a table and returns the stored table."""
+        return all_rows(self.store(layer, name, df, row_count))
+
+    def store(self, layer: str, name: str, df: DataFrame, row_count: int | None = None) -> DataFrame:
+        """As ``replace``, but returns counted rows as they are stored.
 
         The data goes to a fresh version folder first; only after that write
         succeeds is the version committed.  A failure at any point before the
@@ -83,7 +97,7 @@ class Warehouse:
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been built in {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/v={version}")
+        return all_rows(self.spark.read.parquet(f"{self.table_path(layer, name)}/v={version}"))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None

@@ -124,6 +124,38 @@ def test_facts_are_sorted_before_equal_rows_are_repeated(spark, star, monkeypatc
     assert sorted_rows == [5] and fact.count() == fact.select("event_performance_sk").distinct().count() >= 2000
 
 
+def test_stored_facts_hold_equal_rows_once(spark, tmp_path):
+    from podium.plans.star import StarOnDemand, read_star
+    from podium.sources.feed import RAW_SCHEMA
+    from podium.sources.warehouse import Warehouse
+
+    # Made-up results of one athlete under four names: each of the four results matches all four profiles.
+    values = {c: F.lit("1") for c in RAW_SCHEMA.fieldNames()}
+    values |= {"athlete_name": F.col("id").cast("string"), "result_value": F.col("id").cast("string")}
+    raw = spark.range(4).select(*[v.alias(c) for c, v in values.items() if c != "loaded_at"], F.now().alias("loaded_at"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    lazy = StarOnDemand(warehouse, raw)
+    lazy.build()
+    for fact, number in (("fact_event_performance", "event_performance_sk"), ("fact_athlete_performance", "athlete_performance_sk")):
+        version = warehouse.current_version("analytics", fact)
+        assert spark.read.parquet(f"{tmp_path}/analytics/{fact}/v={version}").count() == lazy.counted(fact).count() == 4
+        for table in (lazy.table(fact), warehouse.read("analytics", fact), read_star(warehouse).table(fact)):
+            assert table.columns[0] == number and sorted(r[0] for r in table.collect()) == list(range(1, 17))
+    # Every fact row meets the four profiles again, and results come in order.
+    results = [r["result_value"] for r in analytics.athlete_events(lazy, "").collect()]
+    assert results == [float(i) for i in range(4) for _ in range(16)]
+    assert results == [r["result_value"] for r in analytics.athlete_events(read_star(warehouse), "").collect()]
+
+
+def test_rows_repeated_after_a_sort_are_in_order(spark):
+    from podium.operators.replicate import replicate_in_order
+
+    # Made-up counts, one of them above what a single task makes at once.
+    df = spark.createDataFrame([("c", 2), ("a", 25_001), ("b", 0), (None, 1)], "k string, n bigint").repartition(3)
+    got = replicate_in_order(df, [asc("k")], "n")
+    assert got.columns == ["k"] and [r["k"] for r in got.collect()] == ["a"] * 25_001 + ["c"] * 2 + [None]
+
+
 def test_a_query_builds_only_the_tables_it_reads(spark, tmp_path):
     from podium.plans.star import StarOnDemand
     from podium.sources.warehouse import Warehouse
