@@ -173,14 +173,14 @@ def country_athletes(star: Star, country_name: str) -> DataFrame:
     """
     countries = star.dim_country.where(F.col("country_name") == F.lit(country_name)).select("country_sk").distinct()
     athletes = (
-        star.fact_event_performance.where(F.col("athlete_sk").isNotNull())
+        star.counted("fact_event_performance").where(F.col("athlete_sk").isNotNull())
         .join(countries, "country_sk", "left_semi")
         .select("athlete_sk")
         .distinct()
     )
     profiles = star.dim_athlete.join(athletes, "athlete_sk", "left_semi")
     careers = (
-        star.fact_athlete_performance.join(athletes, "athlete_sk", "left_semi")
+        star.counted("fact_athlete_performance").join(athletes, "athlete_sk", "left_semi")
         .select("athlete_sk", "total_medals_won", "gold_medals", "total_olympics_attended")
         .distinct()
     )
@@ -226,7 +226,7 @@ def athlete_search(star: Star, term: str) -> DataFrame:
     keys = profiles.select("athlete_sk").distinct()
     coaches = star.dim_coach.select("coach_sk", "coach_name")
     careers = (
-        star.fact_athlete_performance.join(keys, "athlete_sk", "left_semi")
+        star.counted("fact_athlete_performance").join(keys, "athlete_sk", "left_semi")
         .join(coaches, "coach_sk", "left")
         .select(
             "athlete_sk",
@@ -243,7 +243,7 @@ def athlete_search(star: Star, term: str) -> DataFrame:
         .distinct()
     )
     countries = (
-        star.fact_event_performance.join(keys, "athlete_sk", "left_semi")
+        star.counted("fact_event_performance").join(keys, "athlete_sk", "left_semi")
         .select("athlete_sk", "country_sk")
         .distinct()
         .join(star.dim_country.select("country_sk", "country_name"), "country_sk")
