@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from podium.functions.keys import host_label, label_year, medal_difference
 from podium.functions.ordering import asc, desc, order_spec
 from podium.functions.text import name_matches
+from podium.operators.facts import COPIES
+from podium.operators.replicate import replicate_in_order
 from podium.plans.star import Star
 
 NO_MEDAL = "No Medal"
@@ -273,17 +275,22 @@ ATHLETE_EVENT_COLUMNS = ("year", "host_city", "sport", "event", "medal", "result
 
 
 def athlete_events(star: Star, term: str) -> DataFrame:
-    """Every event result of athletes whose name matches ``term``, newest games first."""
-    athletes = _matching_profiles(star, term).select("athlete_sk")
-    f = star.fact_event_performance.join(athletes, "athlete_sk")
-    rows = (
-        f.join(star.dim_host.select("host_sk", "year", "host_city"), "host_sk")
-        .join(star.dim_sport.select("sport_sk", "sport", "result_unit"), "sport_sk")
-        .join(star.dim_event.select("event_sk", "event"), "event_sk")
-        .join(star.dim_medals.select("medal_sk", "medal"), "medal_sk")
-        .select(*ATHLETE_EVENT_COLUMNS)
-    )
-    return rows.orderBy(*order_spec(ATHLETE_EVENT_COLUMNS, descending=["year"], leading=["year"]))
+    """Every event result of athletes whose name matches ``term``, newest games first.
+
+    Equal results are counted through all joins and the sort, and repeated after it.
+    """
+    rows = star.counted("fact_event_performance")
+    for key, dim in {
+        "athlete_sk": _matching_profiles(star, term).select("athlete_sk"),
+        "host_sk": star.dim_host.select("host_sk", "year", "host_city"),
+        "sport_sk": star.dim_sport.select("sport_sk", "sport", "result_unit"),
+        "event_sk": star.dim_event.select("event_sk", "event"),
+        "medal_sk": star.dim_medals.select("medal_sk", "medal"),
+    }.items():
+        matches = dim.groupBy(*dim.columns).agg(F.count(F.lit(1)).alias("_matches"))
+        rows = rows.join(matches, key).withColumn(COPIES, F.col(COPIES) * F.col("_matches")).drop("_matches")
+    order = order_spec(ATHLETE_EVENT_COLUMNS, descending=["year"], leading=["year"])
+    return replicate_in_order(rows.select(*ATHLETE_EVENT_COLUMNS, COPIES), order, COPIES)
 
 
 TOP_ATHLETE_COLUMNS = (
