@@ -63,9 +63,9 @@ def medal_distribution(star: Star) -> DataFrame:
     dimension, so only a handful of rows cross the shuffle.
     """
     per_key = (
-        star.fact_event_performance.where(F.col("medal_sk").isNotNull())
+        star.counted("fact_event_performance").where(F.col("medal_sk").isNotNull())
         .groupBy("medal_sk")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(COPIES).alias("_n"))
     )
     medals = star.dim_medals.where(F.col("medal") != NO_MEDAL).select("medal_sk", "medal")
     return (

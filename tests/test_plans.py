@@ -45,7 +45,7 @@ def test_medal_distribution_reduces_before_joining(star):
     plan = _plan(analytics.medal_distribution(star))
     # The fact is aggregated per medal key (partial aggregation) below the join.
     assert plan.count("HashAggregate") >= 2
-    assert "ReadSchema: struct<medal_sk:string>" in plan
+    assert "ReadSchema: struct<medal_sk:string,_copies:bigint>" in plan
 
 
 def test_numbering_survives_a_hot_key(spark):
